@@ -94,9 +94,10 @@ def kfold_assign(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def minibatch_sample(df: DataFrame, key: str, batch_size: int = 100, steps: int = 1000, seed: int = 0,
-                     rank_col: str | None = None) -> DataFrame:
+                     rank_col: str | None = None, first_step: int = 0) -> DataFrame:
     """(step, key[, rank]): for each step t the ``batch_size`` rows with the smallest u(seed, 't:key').
 
+    Steps run from ``first_step`` to ``first_step + steps - 1``.
     Every (row, step) value is computed in one scan, but only values under a
     threshold that the batch almost surely stays below leave the scan. Steps that
     keep fewer than the batch size are recomputed without the threshold, so the
@@ -111,7 +112,7 @@ def minibatch_sample(df: DataFrame, key: str, batch_size: int = 100, steps: int
     base = df.select(key)
 
     def candidates(step_filter: Column | None, thr: float) -> DataFrame:
-        pairs = base.select(F.col(key), F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
+        pairs = base.select(F.col(key), F.explode(F.sequence(F.lit(first_step), F.lit(first_step + steps - 1))).alias("step"))
         if step_filter is not None:
             pairs = pairs.where(step_filter)
         pairs = pairs.withColumn("__u", uniform(seed, F.col("step"), F.col(key)))
@@ -120,10 +121,9 @@ def minibatch_sample(df: DataFrame, key: str, batch_size: int = 100, steps: int
     cand = candidates(None, threshold)
     if threshold < 1.0:
         cand = cand.persist()
-        short = [r[0] for r in cand.groupBy("step").count().where(F.col("count") >= want)
-                 .select("step").collect()]
-        full = set(short)
-        missing = [t for t in range(steps) if t not in full]
+        full = {r[0] for r in cand.groupBy("step").count().where(F.col("count") >= want)
+                .select("step").collect()}
+        missing = [t for t in range(first_step, first_step + steps) if t not in full]
         if missing:
             cand = cand.where(~F.col("step").isin(missing)).unionByName(
                 candidates(F.col("step").isin(missing), 1.0))
