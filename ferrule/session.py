@@ -52,3 +52,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Repartition ``df`` to a count set by its size, for iterative fits.
+
+    Iterative learners run many small jobs over the same cached rows; splitting a
+    small table into many partitions only adds per-task overhead, while a large
+    table still gets one partition per ``rows_per_partition`` rows.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts) if parts > 1 else df.coalesce(1)
