@@ -90,3 +90,9 @@ def row_rank(
 ) -> DataFrame:
     """Add a 1-based row number within each group in ``order_cols`` order."""
     return running_sums(df, group_cols, order_cols, {name: F.lit(1).cast("long")}, rows_per_bucket)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` treating null as a value of its own (null matches null)."""
+    r = right.withColumnRenamed(key, "_ns_key")
+    return left.join(r, left[key].eqNullSafe(r["_ns_key"]), how).drop("_ns_key")
