@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.functions.ranking import running_sums
+from ferrule.functions.ranking import join_on_keys, running_sums
 
 
 def long_format(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
@@ -52,7 +52,7 @@ def order_statistics(
                       for name, fn in positions.items()])
         ).alias("__t"),
     ).select(*keys, "n", "__t.__name", "__t.__k")
-    hit = cum.join(targets, keys).where(
+    hit = join_on_keys(cum, targets, keys).where(
         (F.col("__cum") - F.col("__c") <= F.col("__k")) & (F.col("__k") < F.col("__cum"))
     )
     out = hit.groupBy(*keys).agg(

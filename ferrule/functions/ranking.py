@@ -20,6 +20,18 @@ def _as_cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null, keeping one copy of each key column."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_jk_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_jk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_jk_{k}" for k in keys])
+
+
 def running_sums(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -51,7 +63,7 @@ def running_sums(
     stats = stats.withColumn(
         "_rs_nb", F.greatest(F.lit(1), F.ceil(F.col("_rs_n") / F.lit(float(rows_per_bucket)))).cast("long")
     )
-    tmp = tmp.join(stats.select(*join_keys, "_rs_lo", "_rs_hi", "_rs_nb"), join_keys)
+    tmp = join_on_keys(tmp, stats.select(*join_keys, "_rs_lo", "_rs_hi", "_rs_nb"), join_keys)
     span = F.col("_rs_hi") - F.col("_rs_lo")
     bucket = F.when((F.col("_rs_nb") <= 1) | (span <= 0) | F.col("_rs_key").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(
@@ -71,7 +83,7 @@ def running_sums(
         "_rs_bucket",
         *[(F.sum(f"_rs_t_{n}").over(w_off) - F.col(f"_rs_t_{n}")).alias(f"_rs_o_{n}") for n in values],
     )
-    tmp = tmp.join(offsets, [*join_keys, "_rs_bucket"])
+    tmp = join_on_keys(tmp, offsets, [*join_keys, "_rs_bucket"])
     w_in = Window.partitionBy(*_as_cols(join_keys), F.col("_rs_bucket")).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -94,5 +106,4 @@ def row_rank(
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``key`` treating null as a value of its own (null matches null)."""
-    r = right.withColumnRenamed(key, "_ns_key")
-    return left.join(r, left[key].eqNullSafe(r["_ns_key"]), how).drop("_ns_key")
+    return join_on_keys(left, right, [key], how)
