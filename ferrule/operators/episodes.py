@@ -149,8 +149,8 @@ def _replay_partition(batches: Iterator[pd.DataFrame], settings: list[tuple[str,
         if pdf.empty:
             continue
         cols = [pdf[c].to_numpy() for c in ("agent_id", "state", "action", "reward", "next_state",
-                                              "next_action", "done")]
-        agents, s, a, r, s2, a2, done = cols
+                                              "next_action", "done", "kind", "init_q", "init_n")]
+        agents, s, a, r, s2, a2, done, kind, init_q, init_n = cols
         for i in range(len(pdf)):
             if agents[i] != current:
                 if current is not None:
@@ -159,6 +159,11 @@ def _replay_partition(batches: Iterator[pd.DataFrame], settings: list[tuple[str,
                 tables = [np.zeros((n_states, n_actions)) for _ in settings]
                 counts = [np.zeros((n_states, n_actions), dtype=np.int64) for _ in settings]
                 td = [0.0 for _ in settings]
+            if kind[i] == 0:
+                for k in range(len(settings)):
+                    tables[k][int(s[i]), int(a[i])] = init_q[i]
+                    counts[k][int(s[i]), int(a[i])] = init_n[i]
+                continue
             if pd.isna(r[i]):
                 continue
             has_next = not pd.isna(s2[i])
@@ -181,19 +186,27 @@ def _replay_partition(batches: Iterator[pd.DataFrame], settings: list[tuple[str,
 
 
 def replay(ordered: DataFrame, settings: Sequence[tuple[str, float]], gamma: float = 0.95,
-           with_td: bool = False) -> DataFrame:
+           with_td: bool = False, init: DataFrame | None = None) -> DataFrame:
     """Replay each agent's transitions in order for every (method, lr) setting in one pass.
 
     Rows are hash-partitioned by agent and sorted (agent, episode_index, step); each
     partition streams through its Arrow batches, so memory holds one agent's
-    tables, not its rows. One agent's replay is inherently sequential.
+    tables, not its rows. One agent's replay is inherently sequential. ``init``
+    (agent_id, state, action, q, n_updates) gives tables to continue from.
     """
     settings = list(settings)
     spark = ordered.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ["agent_id", "episode_index", "step", "state", "action", "reward", "next_state", "next_action", "done"]
-    sorted_rows = ordered.select(*cols).repartition(parts, "agent_id").sortWithinPartitions(
-        "agent_id", "episode_index", "step")
+    rows = ordered.select(*cols, F.lit(1).alias("kind"), F.lit(None).cast("double").alias("init_q"),
+                          F.lit(None).cast("long").alias("init_n"))
+    if init is not None:
+        rows = rows.unionByName(init.select(
+            "agent_id", F.lit(-1).cast("long").alias("episode_index"), F.lit(-1).alias("step"), "state", "action",
+            F.lit(None).cast("double").alias("reward"), F.lit(None).cast("int").alias("next_state"),
+            F.lit(None).cast("int").alias("next_action"), F.lit(False).alias("done"), F.lit(0).alias("kind"),
+            F.col("q").alias("init_q"), F.col("n_updates").cast("long").alias("init_n")))
+    sorted_rows = rows.repartition(parts, "agent_id").sortWithinPartitions("agent_id", "kind", "episode_index", "step")
     if with_td:
         schema = ("method string, lr double, agent_id bigint, n_updates bigint, sum_abs_td double, "
                   "sum_greedy double, n_states bigint")
