@@ -245,6 +245,7 @@ def batch_q_iteration(tr: DataFrame, target: str = "max", gamma: float = 0.95, l
     nxt_keys = ["state", "action", "next_state"] + (["next_action"] if target == "sarsa" else [])
     nxt = used.where(has_next).groupBy(*nxt_keys).agg(F.count(F.lit(1)).alias("c")).persist()
     q = base.select("state", "action", F.lit(0.0).alias("q"))
+    prev = None
     for sweep in range(1, sweeps + 1):
         if target == "max":
             v = q.groupBy("state").agg(F.max("q").alias("vmax"), F.count(F.lit(1)).alias("na"))
@@ -258,9 +259,13 @@ def batch_q_iteration(tr: DataFrame, target: str = "max", gamma: float = 0.95, l
         sums = boot.groupBy("state", "action").agg(F.sum(F.col("c") * F.coalesce(F.col("v"), F.lit(0.0))).alias("sb"))
         step = base.join(sums, ["state", "action"], "left").join(q, ["state", "action"])
         mean_target = (F.col("sum_r") + F.lit(gamma) * F.coalesce(F.col("sb"), F.lit(0.0))) / F.col("n_transitions")
-        q = step.select("state", "action", (F.col("q") + F.lit(lr) * (mean_target - F.col("q"))).alias("q"))
-        if sweep % checkpoint_every == 0:
-            q = q.checkpoint(eager=True)
+        nxt_q = step.select("state", "action", (F.col("q") + F.lit(lr) * (mean_target - F.col("q"))).alias("q"))
+        # The table is bounded by the state-action space: materialise it so each sweep is one small job.
+        nxt_q = nxt_q.checkpoint(eager=True) if sweep % checkpoint_every == 0 else nxt_q.persist()
+        nxt_q.count()
+        if prev is not None:
+            prev.unpersist()
+        prev = q = nxt_q
     return q.join(base.select("state", "action", "n_transitions"), ["state", "action"]).select(
         F.col("state").cast("int"), F.col("action").cast("int"), "q", "n_transitions")
 

@@ -120,9 +120,17 @@ def clean_policy(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
+STEP_KEY = ["episode_id", "step"]
+
+
 def dedup_steps(raw: DataFrame) -> DataFrame:
-    """Exact copies of a logged step are kept once; the policy name is trimmed and lower-cased."""
-    return raw.dropDuplicates().withColumn("policy", clean_policy(F.col("policy")))
+    """Exact copies of a logged step are kept once; the policy name is trimmed and lower-cased.
+
+    Retried log lines are exact copies sharing (episode_id, step), so deduplicating
+    on that key keeps the same rows as a full-row distinct while hashing two
+    columns instead of every column (arrays included).
+    """
+    return raw.dropDuplicates(STEP_KEY).withColumn("policy", clean_policy(F.col("policy")))
 
 
 def split_steps(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
