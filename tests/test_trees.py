@@ -43,6 +43,8 @@ def grow(x, y, loss, min_sample, max_depth):
         for f in range(x.shape[1]):
             vals = np.unique(x[idx, f])
             for v in vals[:-1]:
+                if not np.isfinite(v):
+                    continue
                 left, right = idx[x[idx, f] <= v], idx[x[idx, f] > v]
                 c = (len(left) * _imp(y[left], loss, classes) + len(right) * _imp(y[right], loss, classes)) / len(idx)
                 k = (round(c, 12), f, v)
@@ -120,3 +122,20 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(rows_of(job(spark, sf_dir)), duck.execute(sql).fetchall())
+
+
+def test_missing_values_go_left(spark):
+    from ferrule.operators import trees as tr
+    rng = np.random.default_rng(5)
+    x0 = rng.normal(size=80)
+    x1 = rng.normal(size=80)
+    y = np.where(x0 + x1 > 0, 1.0, -1.0)
+    x1[::7] = np.nan
+    rows = [(i, float(a), None if np.isnan(b) else float(b), float(c)) for i, (a, b, c) in enumerate(zip(x0, x1, y))]
+    df = spark.createDataFrame(rows, "point_id long, x0 double, x1 double, y double")
+    tree = tr.grow_tree(df, ["x0", "x1"], "y", "gini", 5, 4)
+    filled = np.column_stack([x0, np.where(np.isnan(x1), -np.inf, x1)])
+    nodes = grow(filled, y, "gini", 5, 4)
+    got = {r.point_id: r.leaf for r in df.select("point_id", tree.route().alias("leaf")).collect()}
+    for i in range(80):
+        assert got[i] == predict(nodes, filled[i])[0]
