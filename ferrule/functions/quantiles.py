@@ -39,27 +39,30 @@ def order_statistics(
     clean = df.select(*group_cols, v.alias("__v")).where(v.isNotNull() & ~F.isnan(v))
     counts = clean.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
     cum = running_sums(counts, group_cols, ["__v"], {"__cum": F.col("__c")})
-    keys = group_cols if group_cols else ["__one"]
+    before = F.col("__cum") - F.col("__c")
     if not group_cols:
-        cum = cum.withColumn("__one", F.lit(0))
-        counts = counts.withColumn("__one", F.lit(0))
-    sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("n"))
+        # One group: its size is a single number, so positions become literals and no join is needed.
+        n = counts.agg(F.sum("__c")).first()[0]
+        if not n:
+            return counts.sparkSession.createDataFrame([], "n long, " + ", ".join(f"`{k}` double" for k in positions))
+        spark_n = F.lit(n)
+        ks = {name: fn(spark_n).cast("long") for name, fn in positions.items()}
+        return cum.agg(F.lit(n).cast("long").alias("n"), *[
+            F.max(F.when((before <= k) & (k < F.col("__cum")), F.col("__v"))).alias(name) for name, k in ks.items()])
+    sizes = counts.groupBy(*group_cols).agg(F.sum("__c").alias("n"))
     targets = sizes.select(
-        *keys,
+        *group_cols,
         "n",
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("__name"), fn(F.col("n")).cast("long").alias("__k"))
                       for name, fn in positions.items()])
         ).alias("__t"),
-    ).select(*keys, "n", "__t.__name", "__t.__k")
-    hit = join_on_keys(cum, targets, keys).where(
-        (F.col("__cum") - F.col("__c") <= F.col("__k")) & (F.col("__k") < F.col("__cum"))
-    )
-    out = hit.groupBy(*keys).agg(
+    ).select(*group_cols, "n", "__t.__name", "__t.__k")
+    hit = join_on_keys(cum, targets, group_cols).where((before <= F.col("__k")) & (F.col("__k") < F.col("__cum")))
+    return hit.groupBy(*group_cols).agg(
         F.max("n").alias("n"),
         *[F.max(F.when(F.col("__name") == name, F.col("__v"))).alias(name) for name in positions],
     )
-    return out.drop("__one") if not group_cols else out
 
 
 def nearest_rank_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -55,24 +55,42 @@ def running_sums(
     if not group_cols:
         tmp = tmp.withColumn("_rs_one", F.lit(0))
 
-    stats = tmp.groupBy(*join_keys).agg(
-        F.count(F.lit(1)).alias("_rs_n"),
-        F.min("_rs_key").alias("_rs_lo"),
-        F.max("_rs_key").alias("_rs_hi"),
-    )
-    stats = stats.withColumn(
-        "_rs_nb", F.greatest(F.lit(1), F.ceil(F.col("_rs_n") / F.lit(float(rows_per_bucket)))).cast("long")
-    )
-    tmp = join_on_keys(tmp, stats.select(*join_keys, "_rs_lo", "_rs_hi", "_rs_nb"), join_keys)
-    span = F.col("_rs_hi") - F.col("_rs_lo")
-    bucket = F.when((F.col("_rs_nb") <= 1) | (span <= 0) | F.col("_rs_key").isNull(), F.lit(0).cast("long")).otherwise(
+    if group_cols:
+        stats = tmp.groupBy(*join_keys).agg(
+            F.count(F.lit(1)).alias("_rs_n"),
+            F.min("_rs_key").alias("_rs_lo"),
+            F.max("_rs_key").alias("_rs_hi"),
+        )
+        stats = stats.withColumn(
+            "_rs_nb", F.greatest(F.lit(1), F.ceil(F.col("_rs_n") / F.lit(float(rows_per_bucket)))).cast("long")
+        )
+        tmp = join_on_keys(tmp, stats.select(*join_keys, "_rs_lo", "_rs_hi", "_rs_nb"), join_keys)
+        lo, hi, nb = F.col("_rs_lo"), F.col("_rs_hi"), F.col("_rs_nb")
+        n_rows = None
+    else:
+        # Without groups the bounds are three numbers: read them once instead of joining a one-row table.
+        row = tmp.agg(F.count(F.lit(1)), F.min("_rs_key"), F.max("_rs_key")).first()
+        n_rows, lo_v, hi_v = row[0], row[1], row[2]
+        lo = F.lit(lo_v if lo_v is not None else 0.0).cast("double")
+        hi = F.lit(hi_v if hi_v is not None else 0.0).cast("double")
+        nb = F.lit(max(1, -(-n_rows // rows_per_bucket))).cast("long")
+    span = hi - lo
+    bucket = F.when((nb <= 1) | (span <= 0) | F.col("_rs_key").isNull(), F.lit(0).cast("long")).otherwise(
         F.least(
-            F.floor((F.col("_rs_key") - F.col("_rs_lo")) / span * F.col("_rs_nb")).cast("long"),
-            F.col("_rs_nb") - 1,
+            F.floor((F.col("_rs_key") - lo) / span * nb).cast("long"),
+            nb - 1,
         )
     )
     tmp = tmp.withColumn("_rs_bucket", bucket)
 
+    single = (not group_cols) and n_rows <= rows_per_bucket
+    if single:
+        # One bucket holds the whole table: no offsets to add.
+        w_one = Window.partitionBy(F.col("_rs_bucket")).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        for name in values:
+            tmp = tmp.withColumn(name, F.sum(f"_rs_v_{name}").over(w_one))
+        return tmp.drop(*[c for c in tmp.columns if c.startswith("_rs_")])
     sums = [F.sum(f"_rs_v_{n}").alias(f"_rs_t_{n}") for n in values]
     totals = tmp.groupBy(*join_keys, "_rs_bucket").agg(*sums)
     w_off = Window.partitionBy(*_as_cols(join_keys)).orderBy("_rs_bucket").rowsBetween(

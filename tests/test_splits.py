@@ -76,3 +76,21 @@ def test_minibatch_small_table_gives_all_rows(spark):
     df = spark.range(5).withColumnRenamed("id", "k")
     out = sampling.minibatch_sample(df, "k", batch_size=10, steps=3, seed=1)
     assert out.count() == 15
+
+
+def test_row_rank_with_many_buckets(spark):
+    from ferrule.functions.hashing import uniform
+    from ferrule.functions.ranking import row_rank, running_sums
+    df = spark.range(3000).select(F.col("id").alias("k"), F.when(F.col("id") % 3 == 0, None)
+                                  .otherwise(F.col("id") % 2).alias("g")).withColumn("u", uniform(1, F.col("k")))
+    for groups in ([], ["g"]):
+        got = row_rank(df, ["u", "k"], groups, rows_per_bucket=97).toPandas()
+        want = df.toPandas()
+        keys = ["g"] if groups else []
+        want["rank"] = (want.assign(_g=want.g.fillna(-1)).sort_values(["u", "k"]).groupby(["_g"] if keys else
+                        (lambda _: 0)).cumcount() + 1)
+        merged = got.merge(want[["k", "rank"]], on="k", suffixes=("", "_want"))
+        assert (merged["rank"] == merged["rank_want"]).all()
+    sums = running_sums(df.withColumn("v", F.col("k") * 2), [], ["k"], {"s": F.col("v")}, rows_per_bucket=50)
+    pdf = sums.toPandas().sort_values("k")
+    assert (pdf.s.to_numpy() == (pdf.k * 2).cumsum().to_numpy()).all()
