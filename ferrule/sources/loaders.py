@@ -150,11 +150,13 @@ def load_episode_steps(spark: SparkSession, source: str, output: str, quarantine
     checked = dedup_steps(raw).withColumn("reason", step_violation())
     good = _write(checked.where(F.col("reason").isNull()).drop("reason"), output)
     bad = _write(checked.where(F.col("reason").isNotNull()), quarantine)
-    report = raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-        good.agg(F.count(F.lit(1)).alias("rows_good"))
-    ).crossJoin(bad.agg(F.count(F.lit(1)).alias("rows_quarantined"))).withColumn(
-        "copies_removed", F.col("rows_read") - F.col("rows_good") - F.col("rows_quarantined")
-    )
+    counts = (raw.select(F.lit("rows_read").alias("item"))
+              .unionByName(good.select(F.lit("rows_good").alias("item")))
+              .unionByName(bad.select(F.lit("rows_quarantined").alias("item"))))
+    report = counts.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r["item"]: r["n"] for r in report.collect()}
+    removed = totals.get("rows_read", 0) - totals.get("rows_good", 0) - totals.get("rows_quarantined", 0)
+    report = report.unionByName(spark.createDataFrame([("copies_removed", removed)], "item string, n long"))
     return LoadResult(good, report, output)
 
 
