@@ -152,3 +152,26 @@ def td_learning_rate_sweep(spark: SparkSession, data_dir: str, gamma: float = 0.
         F.sum("n_updates").alias("n_updates"),
         (F.sum("sum_abs_td") / F.sum("n_updates")).alias("mean_abs_td"),
         (F.sum("sum_greedy") / F.sum("n_states")).alias("greedy_value"))
+
+
+STATE_VISIT_COUNTS_SQL = f"""
+WITH s AS (SELECT * FROM ({GOOD_STEPS_SQL}) WHERE env = 'taxi'),
+v AS (SELECT agent_id, state, count(*) AS visits, count(DISTINCT action) AS n_actions,
+             count(DISTINCT episode_id) AS n_episodes FROM s GROUP BY agent_id, state)
+SELECT agent_id, state, visits, n_actions, n_episodes, visits / sum(visits) OVER (PARTITION BY agent_id) AS share
+FROM v
+"""
+
+
+def state_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per agent and taxi state: steps, distinct actions tried, episodes, and share of the agent's steps.
+
+    Shows how heavy-tailed exploration is and which states a learned table saw too
+    rarely to trust. The share window runs over the aggregated (agent, state) table,
+    at most 500 rows per agent.
+    """
+    from pyspark.sql import Window
+    v = taxi_steps(spark, data_dir).groupBy("agent_id", "state").agg(
+        F.count(F.lit(1)).alias("visits"), F.countDistinct("action").alias("n_actions"),
+        F.countDistinct("episode_id").alias("n_episodes"))
+    return v.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("agent_id")))

@@ -19,6 +19,7 @@ CASES = [
     (pe.reinforce_loss, pe.REINFORCE_LOSS_SQL),
     (pe.policy_reward_report, pe.POLICY_REWARD_REPORT_SQL),
     (pe.learning_curve_blocks, pe.LEARNING_CURVE_SQL),
+    (pe.state_visit_counts, pe.STATE_VISIT_COUNTS_SQL),
 ]
 
 
