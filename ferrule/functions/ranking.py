@@ -38,15 +38,26 @@ def running_sums(
     order_cols: Sequence[str | Column],
     values: Mapping[str, Column],
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` within each group, in ``order_cols`` order.
 
+    ``max_group_rows`` is an upper bound on any group's size the caller already
+    knows; when it fits one bucket the sums are a plain window per group.
+
     The first order column must be numeric or a timestamp; it decides the bucket,
     so rows that tie on it land in the same bucket and later order columns break
     the tie inside the bucket. Order columns should make the order total.
     """
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    if group_cols and max_group_rows is not None and max_group_rows <= rows_per_bucket:
+        w = Window.partitionBy(*_as_cols(group_cols)).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        out = df
+        for name, expr in values.items():
+            out = out.withColumn(name, F.sum(expr).over(w))
+        return out
     key = order[0].cast("double")
     tmp = df.withColumn("_rs_key", key)
     for name, expr in values.items():
