@@ -38,7 +38,11 @@ def order_statistics(
     v = F.col(value_col)
     clean = df.select(*group_cols, v.alias("__v")).where(v.isNotNull() & ~F.isnan(v))
     counts = clean.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    cum = running_sums(counts, group_cols, ["__v"], {"__cum": F.col("__c")})
+    largest = None
+    if group_cols:
+        # The largest group's distinct-value count is one number; when it fits a bucket a plain window suffices.
+        largest = counts.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    cum = running_sums(counts, group_cols, ["__v"], {"__cum": F.col("__c")}, max_group_rows=largest)
     before = F.col("__cum") - F.col("__c")
     if not group_cols:
         # One group: its size is a single number, so positions become literals and no join is needed.
