@@ -111,3 +111,14 @@ def test_greedy_policy_ties_and_missing_actions(spark):
                               "agent_id long, state int, action int, q double")
     got = {(r.agent_id, r.state): (r.action, r.q) for r in ep.greedy_policy(q).collect()}
     assert got == {(1, 0): (2, 1.0), (1, 1): (1, 0.0)}
+
+
+def test_episode_index_and_replay_do_not_depend_on_partitioning(spark, sf_dir):
+    s = pe.taxi_steps(spark, sf_dir)
+    one, seven = s.repartition(1), s.repartition(7, "step")
+    a = ep.episode_summary(one).select("episode_id", "episode_index")
+    b = ep.episode_summary(seven).select("episode_id", "episode_index")
+    assert sorted(rows_of(a)) == sorted(rows_of(b))
+    qa = ep.replay(ep.ordered_transitions(one), [("q_learning", 0.1)])
+    qb = ep.replay(ep.ordered_transitions(seven), [("q_learning", 0.1)])
+    assert sorted(rows_of(qa)) == sorted(rows_of(qb))
