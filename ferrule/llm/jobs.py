@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ferrule.llm import mixing, packing
+from ferrule.llm import language, mixing, packing, quality
 from ferrule.session import read_table
 
 
@@ -16,3 +17,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents' sources to the weights 1, 2, 3 in turn and say what is taken of each document."""
     return mixing.mixture_report(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality with rules learnt from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.quality_scores(docs, quality.fit_quality(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents from their bytes."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.predict_languages(docs, language.fit_languages(docs))
+    held_out = F.coalesce(language.held_out(F.col("doc_id")), F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
