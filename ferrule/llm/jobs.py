@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm import language, mixing, packing, quality
+from ferrule.llm import language, mixing, near, packing, quality
 from ferrule.session import read_table
 
 
@@ -31,3 +31,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.predict_languages(docs, language.fit_languages(docs))
     held_out = F.coalesce(language.held_out(F.col("doc_id")), F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all documents the class of texts that repeat or nearly repeat theirs."""
+    return near.near_duplicates(read_table(spark, data_dir, "documents"))
