@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm import language, mixing, near, packing, quality
+from ferrule.llm import language, mixing, near, packing, quality, repeats
+from ferrule.llm.words import WORD_PATTERN
 from ferrule.session import read_table
 
 
@@ -36,3 +37,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all documents the class of texts that repeat or nearly repeat theirs."""
     return near.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 35 words or more that occur elsewhere from all documents; report what is left."""
+    docs = repeats.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), " ")
+    return docs.select("doc_id", F.col("__n_words").alias("n_words"), F.col("__n_removed").alias("n_removed"),
+                       F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256"))

@@ -163,12 +163,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             yield pa.record_batch([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
 
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = keyed.join(met, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    # what has met grows with the corpus, so neither it nor the texts are ever broadcast
+    texts = keyed.join(met.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     texts_path = fresh_path(spark, "near-texts")
     texts.write.parquet(texts_path)
     texts = spark.read.parquet(texts_path)
-    links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
     links_path = fresh_path(spark, "near-links")
     links.write.parquet(links_path)

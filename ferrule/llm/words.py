@@ -89,11 +89,24 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed(np.add.reduceat(codes, starts - starts[0]))
 
 
-def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every run of ``width`` consecutive entries; entry i covers i .. i + width - 1."""
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each sequence ``hashes[start:end]``, whatever stands around it."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _powers(_STEP, len(hashes)), out=sums[1:])
-    return mixed((sums[width:] - sums[:n]) * _powers(_STEP_INVERSE, n))
+    return mixed((sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, len(hashes) + 1)[starts])
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` consecutive entries; entry i covers i .. i + width - 1."""
+    starts = np.arange(max(0, len(hashes) - width + 1))
+    return span_hashes(hashes, starts, starts + width)
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of every ``width`` consecutive values."""
+    done = 1
+    while done < width and len(values):
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
+        done += step
+    return values
