@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm import language, mixing, near, packing, quality, repeats
+from ferrule.llm import language, mixing, near, packing, pages, quality, repeats, search
 from ferrule.llm.words import WORD_PATTERN
 from ferrule.session import read_table
 
@@ -45,3 +45,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), " ")
     return docs.select("doc_id", F.col("__n_words").alias("n_words"), F.col("__n_removed").alias("n_removed"),
                        F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return pages.main_text(read_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for the ten that match each hundredth document best."""
+    docs = read_table(spark, data_dir, "documents")
+    return search.top_documents(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
