@@ -41,7 +41,8 @@ def closed_syncmers(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     at = np.flatnonzero((order[:len(least)] == least) | (order[K - S:K - S + len(least)] == least))
     starts = bounds[:-1] + np.arange(1, len(bounds)) * (K - 1)
     owner = np.searchsorted(starts - (K - 1), at, "right") - 1
-    inside = at < (starts + np.diff(bounds))[owner]
+    sizes = np.diff(bounds)
+    inside = (at < (starts + sizes)[owner]) & (sizes[owner] > 0)  # the margin of an empty text is no content
     at, owner = at[inside], owner[inside]
     low = inner[at].astype(np.uint64) | inner[at + 4].astype(np.uint64) << np.uint64(32)
     return owner, at - starts[owner], mixed(mixed(low) ^ inner[at + 8])
