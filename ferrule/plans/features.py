@@ -234,7 +234,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     df = samples(spark, data_dir)
-    model = Imputer(inputCols=FEATURES, strategy="median", addIndicator=True).fit(df)
+    model = Imputer(inputCols=FEATURES, strategy="constant", addIndicator=True).fit(df)  # no statistic is needed
     return model.transform(df).select("sample_id", *[f"{c}_was_missing" for c in FEATURES])
 
 
