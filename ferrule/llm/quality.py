@@ -148,4 +148,7 @@ def quality_scores(docs: DataFrame, model: RuleModel, threshold: float = 0.3) ->
 
 def good_documents(docs: DataFrame, model: RuleModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, all columns, whose score reaches ``threshold``."""
-    return docs.where(model.score(text_statistics(docs["text"])) >= threshold)
+    # Spark would move a plain condition into a filter, which computes the statistics anew for every rule;
+    # it leaves a column with a random part, here always 0, where it is
+    score = model.score(text_statistics(docs["text"])) + F.rand(0) * 0
+    return docs.withColumn("__score", score).where(F.col("__score") >= threshold).drop("__score")
