@@ -1,8 +1,8 @@
 """Running totals and row ranks without a single-partition window.
 
 A window ordered over a whole table (or over a few large groups) runs in one
-task. Here the ordered key range of each group is cut into buckets whose count
-grows with the group's size; bucket totals form a small table whose running
+task. Here the ordered key range of each group is cut at approximate quantiles into
+buckets whose count grows with the largest group; bucket totals form a small table whose running
 offsets are joined back, and only the rows of one bucket share a window task.
 """
 
@@ -42,8 +42,8 @@ def running_sums(
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` within each group, in ``order_cols`` order.
 
-    ``max_group_rows`` is an upper bound on any group's size the caller already
-    knows; when it fits one bucket the sums are a plain window per group.
+    ``max_group_rows`` is an upper bound on any group's size, if the caller already
+    knows one; otherwise it is counted. Groups that fit one bucket are summed by a plain window.
 
     The first order column must be numeric or a timestamp; it decides the bucket,
     so rows that tie on it land in the same bucket and later order columns break
@@ -51,57 +51,29 @@ def running_sums(
     """
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    if group_cols and max_group_rows is not None and max_group_rows <= rows_per_bucket:
-        w = Window.partitionBy(*_as_cols(group_cols)).orderBy(*order).rowsBetween(
+    largest = max_group_rows
+    if largest is None:
+        sizes = df.groupBy(*_as_cols(group_cols)).agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.agg(F.max("n")).first()[0] or 0
+    pieces = max(1, -(-largest // rows_per_bucket))
+    if pieces == 1:
+        w = Window.partitionBy(*(_as_cols(group_cols) or [F.lit(0)])).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        out = df
-        for name, expr in values.items():
-            out = out.withColumn(name, F.sum(expr).over(w))
-        return out
-    key = order[0].cast("double")
-    tmp = df.withColumn("_rs_key", key)
+        return df.withColumns({name: F.sum(expr).over(w) for name, expr in values.items()})
+
+    tmp = df.withColumn("_rs_key", order[0].cast("double"))
     for name, expr in values.items():
         tmp = tmp.withColumn(f"_rs_v_{name}", expr)
     join_keys = group_cols if group_cols else ["_rs_one"]
     if not group_cols:
         tmp = tmp.withColumn("_rs_one", F.lit(0))
-
-    if group_cols:
-        stats = tmp.groupBy(*join_keys).agg(
-            F.count(F.lit(1)).alias("_rs_n"),
-            F.min("_rs_key").alias("_rs_lo"),
-            F.max("_rs_key").alias("_rs_hi"),
-        )
-        stats = stats.withColumn(
-            "_rs_nb", F.greatest(F.lit(1), F.ceil(F.col("_rs_n") / F.lit(float(rows_per_bucket)))).cast("long")
-        )
-        tmp = join_on_keys(tmp, stats.select(*join_keys, "_rs_lo", "_rs_hi", "_rs_nb"), join_keys)
-        lo, hi, nb = F.col("_rs_lo"), F.col("_rs_hi"), F.col("_rs_nb")
-        n_rows = None
-    else:
-        # Without groups the bounds are three numbers: read them once instead of joining a one-row table.
-        row = tmp.agg(F.count(F.lit(1)), F.min("_rs_key"), F.max("_rs_key")).first()
-        n_rows, lo_v, hi_v = row[0], row[1], row[2]
-        lo = F.lit(lo_v if lo_v is not None else 0.0).cast("double")
-        hi = F.lit(hi_v if hi_v is not None else 0.0).cast("double")
-        nb = F.lit(max(1, -(-n_rows // rows_per_bucket))).cast("long")
-    span = hi - lo
-    bucket = F.when((nb <= 1) | (span <= 0) | F.col("_rs_key").isNull(), F.lit(0).cast("long")).otherwise(
-        F.least(
-            F.floor((F.col("_rs_key") - lo) / span * nb).cast("long"),
-            nb - 1,
-        )
-    )
-    tmp = tmp.withColumn("_rs_bucket", bucket)
-
-    single = (not group_cols) and n_rows <= rows_per_bucket
-    if single:
-        # One bucket holds the whole table: no offsets to add.
-        w_one = Window.partitionBy(F.col("_rs_bucket")).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        for name in values:
-            tmp = tmp.withColumn(name, F.sum(f"_rs_v_{name}").over(w_one))
-        return tmp.drop(*[c for c in tmp.columns if c.startswith("_rs_")])
+    # Quantiles of the key as bounds give buckets of like size however the values cluster.
+    levels = [i / pieces for i in range(1, pieces)]
+    bounds = tmp.groupBy(*join_keys).agg(
+        F.percentile_approx("_rs_key", levels, max(10_000, 10 * pieces)).alias("_rs_bounds"))
+    tmp = join_on_keys(tmp, bounds, join_keys)
+    below = F.size(F.filter("_rs_bounds", lambda bound: bound < F.col("_rs_key")))
+    tmp = tmp.withColumn("_rs_bucket", F.when(F.col("_rs_key").isNull() | F.col("_rs_bounds").isNull(), 0).otherwise(below))
     sums = [F.sum(f"_rs_v_{n}").alias(f"_rs_t_{n}") for n in values]
     totals = tmp.groupBy(*join_keys, "_rs_bucket").agg(*sums)
     w_off = Window.partitionBy(*_as_cols(join_keys)).orderBy("_rs_bucket").rowsBetween(

@@ -15,9 +15,9 @@ from ferrule.operators.features import (
     minmax_expr,
 )
 from ferrule.operators.sampling import stratified_split
-from ferrule.plans.tables import BANK_CLEAN_SQL, CENSUS_CLEAN_SQL
+from ferrule.plans.tables import BANK_CLEAN_SQL, CENSUS_CLEAN_SQL, source_folder
 from ferrule.plans.common import FEATURES, HOUSE_FEATURES, bank, census, houses, points, samples
-from ferrule.session import read_table
+from ferrule.session import cut_lineage, read_table
 
 
 def _cols(names: list[str]) -> str:
@@ -336,24 +336,30 @@ def valid_image(p: int | None = None):
 
 
 def digit_patches(spark: SparkSession, data_dir: str, p: int = 7) -> DataFrame:
+    """The p×p patches of every valid image; how many images were skipped is written as a report of its own."""
     df = read_table(spark, data_dir, "digit_images")
+    skipped_images(df, p).write.mode("overwrite").parquet(source_folder(spark, "digit_patches_report", data_dir))
     good = df.where(valid_image(p))
     return good.select("image_id", F.posexplode(features.image_patches(
         F.col("pixels"), F.col("height"), F.col("width"), p)).alias("patch_index", "pixels")).select(
         "image_id", F.col("patch_index").cast("int"), "pixels")
 
 
-def skipped_images(spark: SparkSession, data_dir: str, p: int = 7) -> int:
-    """Images that cannot be cut into patches (null or wrong pixel count)."""
-    return read_table(spark, data_dir, "digit_images").where(~F.coalesce(valid_image(p), F.lit(False))).count()
+def skipped_images(images: DataFrame, p: int = 7) -> DataFrame:
+    """One row, n_skipped: images that cannot be cut into patches (null or wrong pixel count)."""
+    return images.agg(F.count_if(~F.coalesce(valid_image(p), F.lit(False))).alias("n_skipped"))
 
 
 def sample_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median imputation, IQR clipping and min-max scaling fitted on train, applied to every split."""
-    split = stratified_split(samples(spark, data_dir), "sample_id", "target")
+    """Median imputation, IQR clipping and min-max scaling fitted on train, applied to every split.
+
+    The fitted chain is saved as a PipelineModel in the source's folder ``sample_transform_model``, for new rows.
+    """
+    split = cut_lineage(stratified_split(samples(spark, data_dir), "sample_id", "target"))
     chain = Pipeline(stages=[Imputer(inputCols=FEATURES, strategy="median"),
                              OutlierClipper(inputCols=FEATURES, method="iqr", multiplier=1.5),
                              MinMaxScaler(inputCols=FEATURES)])
     model = chain.fit(split.where(F.col("split") == "train"))
+    model.write().overwrite().save(source_folder(spark, "sample_transform_model", data_dir))
     return model.transform(split).select("sample_id", "split", *FEATURES, "target")
 

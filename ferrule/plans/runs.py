@@ -24,8 +24,14 @@ FROM digit_images GROUP BY split, label
 """
 
 
-def early_stop_state(values: Column, patience: int, min_delta: float) -> Column:
-    """Fold a run's (epoch, value) array, in epoch order, into its early-stopping outcome."""
+def early_stop_state(values: Column, patience: int, min_delta: float, mode: str = "min") -> Column:
+    """Fold a run's (epoch, value) array, in epoch order, into its early-stopping outcome.
+
+    ``mode`` says whether smaller ("min") or larger ("max") values are better.
+    """
+    if mode not in ("min", "max"):
+        raise ValueError(f"mode must be min or max, not {mode!r}")
+    gain = (lambda old, new: old - new) if mode == "min" else (lambda old, new: new - old)
     init = F.struct(F.lit(None).cast("double").alias("best"), F.lit(None).cast("int").alias("best_epoch"),
                     F.lit(0).alias("misses"), F.lit(None).cast("int").alias("stop_epoch"), F.lit(0).alias("n"))
 
@@ -33,7 +39,7 @@ def early_stop_state(values: Column, patience: int, min_delta: float) -> Column:
         stopped = acc["stop_epoch"].isNotNull()
         first = acc["n"] == 0
         v = x["value"]
-        improves = (~F.isnan(v)) & (~F.isnan(acc["best"])) & (v < acc["best"] - F.lit(min_delta))
+        improves = (~F.isnan(v)) & (~F.isnan(acc["best"])) & (gain(acc["best"], v) > F.lit(min_delta))
         misses = F.when(first | improves, F.lit(0)).otherwise(acc["misses"] + 1)
         new = F.struct(
             F.when(first | improves, v).otherwise(acc["best"]).alias("best"),
@@ -46,15 +52,16 @@ def early_stop_state(values: Column, patience: int, min_delta: float) -> Column:
     return F.aggregate(values, init, step)
 
 
-def early_stopping(spark: SparkSession, data_dir: str, patience: int = 10, min_delta: float = 0.0) -> DataFrame:
-    """Stop epoch per run under patience-based early stopping on validation loss (mode min).
+def early_stopping(spark: SparkSession, data_dir: str, patience: int = 10, min_delta: float = 0.0,
+                   metric: str = "val_loss", mode: str = "min") -> DataFrame:
+    """Stop epoch per run under patience-based early stopping on ``metric``, which should fall or (mode max) rise.
 
     Each run's values form one array (bounded by its epoch count); the fold is
     exact for any ``min_delta``, which a running minimum is not.
     """
-    v = metrics(spark, data_dir).where((F.col("metric") == "val_loss") & F.col("value").isNotNull())
+    v = metrics(spark, data_dir).where((F.col("metric") == metric) & F.col("value").isNotNull())
     per_run = v.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("epoch", "value"))).alias("vals"))
-    st = per_run.select("run_id", early_stop_state(F.col("vals"), patience, min_delta).alias("s"))
+    st = per_run.select("run_id", early_stop_state(F.col("vals"), patience, min_delta, mode).alias("s"))
     return st.select("run_id", F.col("s.stop_epoch").alias("stop_epoch"), F.col("s.best_epoch").alias("best_epoch"),
                      F.col("s.best").alias("best_value"), F.col("s.n").alias("n_epochs"))
 
