@@ -23,6 +23,7 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "reply", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "label"}
+HOST_PARTS = 64  # a busy host's pages are dealt over so many tasks
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CLOSES = {"li": {"ul", "ol", "menu"}, "td": {"tr"}, "th": {"tr"}, "tr": {"table", "tbody", "thead"}, "dd": {"dl"}, "dt": {"dl"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
@@ -106,6 +107,9 @@ def main_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (hosted.join(low, "host", "left").select("page_id", "url", "html", "low")
+    # the paths of a host are few next to its pages, so they are repeated and its pages spread
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return (hosted.withColumn("part", part).join(low, ["host", "part"], "left").select("page_id", "url", "html", "low")
             .withColumn("page_id", F.col("page_id").cast("long"))
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))
