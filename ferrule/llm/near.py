@@ -7,6 +7,7 @@ coordinate makes the signature. Only darts up to a rank that fills all coordinat
 Texts that agree in a band of coordinates meet in a bucket. There each is compared with the bucket's most
 central text alone, the one that meets the most others over all its bands, so a bucket of any size
 gives a star of links, not all pairs. Every link is confirmed on the whole texts.
+Two similar texts are missed if no bucket's centre connects them.
 """
 
 from __future__ import annotations
