@@ -6,8 +6,9 @@ coordinate makes the signature. Only darts up to a rank that fills all coordinat
 
 Texts that agree in a band of coordinates meet in a bucket. There each is compared with the bucket's most
 central text alone, the one that meets the most others over all its bands, so a bucket of any size
-gives a star of links, not all pairs. Every link is confirmed on the whole texts.
-Two similar texts are missed if no bucket's centre connects them.
+gives a star of links, not all pairs. Buckets that still hold several classes then elect a next centre, until
+a turn finds no link. Pairs whose signatures are far apart are passed over; every link is confirmed on the
+whole texts. Two similar texts are missed if no centre of any turn connects them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ WIDTH, BANDS, ROWS = 5, 25, 5
 COORDINATES = BANDS * ROWS
 _FIRST_SLAB = 1 / 64  # expected darts of a unit of weight in the lowest slab of ranks
 _POISSON = 40
+_SLACK = 0.2  # over five standard deviations of the similarity that a signature estimates
 
 
 def weighted_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,14 +122,46 @@ def _text_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("node"), text.alias("text"))
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
         signatures = dart_signatures(*weighted_runs(*text_bytes(batch["text"])))
         some = signatures.any(axis=1)
         offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
         keys = pa.array(band_keys(signatures[some]).ravel().view(np.int64))
-        yield pa.record_batch([batch["doc_id"], batch["node"], pa.ListArray.from_arrays(pa.array(offsets), keys)],
-                              ["doc_id", "node", "bands"])
+        sketches = pa.array([row.tobytes() for row in (signatures >> np.uint64(32)).astype(np.uint8)], pa.binary())
+        yield pa.record_batch([batch["doc_id"], batch["node"], pa.ListArray.from_arrays(pa.array(offsets), keys), sketches],
+                              ["doc_id", "node", "bands", "sketch"])
+
+
+def _close_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose signatures do not rule out ``similarity``; a sketch has a byte per coordinate."""
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+                           for c in ("sketch_a", "sketch_b"))
+            near = pa.array((left == right).mean(axis=1) >= similarity - _SLACK)
+            yield pa.record_batch([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
+
+    return (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+            .select("a", "b", "sketch_a", "sketch_b").mapInArrow(close, "a long, b long"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose whole texts are similar enough."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, "text_a"):
+            near = pa.array(similarities(batch["text_a"], batch["text_b"]) >= similarity)
+            yield pa.record_batch([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
+
+    # compressed texts look small on disk, so neither side may be broadcast for its file size
+    return (pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -139,44 +173,39 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     class. Texts shorter than five words are one run; null and wordless texts and rows without doc_id stay
     alone (class_id is their own doc_id).
     """
-    spark = docs.sparkSession
     keyed = _text_key(docs)
-    path = fresh_path(spark, "near-bands")
-    keyed.mapInArrow(_buckets, "doc_id long, node long, bands array<long>").write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = _stored(keyed.mapInArrow(_signed, "doc_id long, node long, bands array<long>, sketch binary"), "near-bands")
 
     # copies count once; a bucket's centre is the text that meets the most others
-    rows = (signed.groupBy("node").agg(F.first("bands").alias("bands"))
-            .select("node", F.explode("bands").alias("key")))
+    rows = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("key"))
     crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
     rows = rows.join(crowded, "key")
-    rows = rows.join(rows.groupBy("node").agg(F.sum("met").alias("reach")), "node")
-    centres = rows.groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
-    pairs_path = fresh_path(spark, "near-pairs")
-    (rows.join(centres, "key").where("node != centre")
-     .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
-     .write.parquet(pairs_path))
-    pairs = spark.read.parquet(pairs_path)
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text_a"):
-            near = pa.array(similarities(batch["text_a"], batch["text_b"]) >= similarity)
-            yield pa.record_batch([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
+    buckets = _stored(rows.join(rows.groupBy("node").agg(F.sum("met").alias("reach")), "node")
+                      .select("node", "key", "reach", F.col("node").alias("root")), "near-buckets")
+    met = buckets.select("node").distinct()
+    # what has met grows with the corpus, so it is never broadcast
+    texts = _stored(keyed.join(met.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")),
+                    "near-texts")
+    sketches = _stored(signed.join(met, "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch")),
+                       "near-sketches")
+
+    links = tried = roots = None
+    while True:
+        centres = buckets.groupBy("key").agg(F.max(F.struct("reach", "node", "root")).alias("centre"))
+        stars = buckets.join(centres, "key")
+        pairs = stars.where("root != centre.root").select(
+            F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
+        pairs = _stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        found = _stored(_confirmed(_close_pairs(pairs, sketches, similarity), texts, similarity), "near-links")
+        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
+        if roots is not None and found.isEmpty():
+            break
+        roots = connected_components(links)
+        rest = (stars.where("node != centre.node").select("node", "key", "reach").join(roots, "node", "left")
+                .withColumn("root", F.coalesce("root", "node")))
+        mixed_keys = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        buckets = _stored(rest.join(mixed_keys.select("key"), "key", "left_semi"), "near-buckets")
 
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # what has met grows with the corpus, so neither it nor the texts are ever broadcast
-    texts = keyed.join(met.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    texts_path = fresh_path(spark, "near-texts")
-    texts.write.parquet(texts_path)
-    texts = spark.read.parquet(texts_path)
-    links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
-    links_path = fresh_path(spark, "near-links")
-    links.write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-
-    roots = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("n_links"))
     texts = signed.where("size(bands) > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"))

@@ -54,6 +54,17 @@ def test_near_duplicates(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, *range(3, 11)]
 
 
+def test_a_chain_of_small_edits_is_one_class(spark):
+    chains = []
+    for seed in range(20, 26):
+        words = prose(seed, 200)
+        for step in range(8):
+            chains.append((len(chains), " ".join(words)))
+            words = [f"new{step}" if i % 60 == 7 * step + 1 else w for i, w in enumerate(words)]
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(spark.createDataFrame(chains, "doc_id long, text string")).collect()}
+    assert got == {i: i // 8 * 8 for i in range(len(chains))}
+
+
 def test_signature_agreement_estimates_similarity():
     import pyarrow as pa
     a = prose(7, 400)
