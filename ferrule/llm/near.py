@@ -191,8 +191,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     links = tried = roots = None
     while True:
-        centres = buckets.groupBy("key").agg(F.max(F.struct("reach", "node", "root")).alias("centre"))
-        stars = buckets.join(centres, "key")
+        # a bucket whose texts share a class is settled; in others all but past centres meet the next one
+        centres = (buckets.groupBy("key").agg(F.max(F.struct("reach", "node", "root")).alias("centre"),
+                                              F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("key", "centre"))
+        stars = _stored(buckets.join(centres, "key").where("node != centre.node"), "near-stars")
         pairs = stars.where("root != centre.root").select(
             F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
         pairs = _stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
@@ -201,10 +204,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         if roots is not None and found.isEmpty():
             break
         roots = connected_components(links)
-        rest = (stars.where("node != centre.node").select("node", "key", "reach").join(roots, "node", "left")
-                .withColumn("root", F.coalesce("root", "node")))
-        mixed_keys = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        buckets = _stored(rest.join(mixed_keys.select("key"), "key", "left_semi"), "near-buckets")
+        buckets = (stars.select("node", "key", "reach").join(roots, "node", "left")
+                   .withColumn("root", F.coalesce("root", "node")))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("n_links"))
