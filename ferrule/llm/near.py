@@ -4,11 +4,10 @@ A document is the multiset of its runs of ``WIDTH`` words. Each occurrence of a
 weight at which hashed darts are thrown; a dart has a coordinate and a rank, and the earliest dart of every
 coordinate makes the signature. Only darts up to a rank that fills all coordinates are generated.
 
-Texts that agree in a band of coordinates meet in a bucket. There each is compared with the bucket's most
-central text alone, the one that meets the most others over all its bands, so a bucket of any size
-gives a star of links, not all pairs. Buckets that still hold several classes then elect a next centre, until
-a turn finds no link. Pairs whose signatures are far apart are passed over; every link is confirmed on the
-whole texts. Two similar texts are missed if no centre of any turn connects them.
+Texts that agree in a band of coordinates meet in a bucket. There each is first compared with the bucket's most
+central text, the one that meets the most others over all its bands, which joins a large group of copies
+by a star of links. In buckets that then still hold several classes every pair of texts of different classes is
+compared, by long sketches first. So two similar texts are missed only if they share no bucket.
 """
 
 from __future__ import annotations
@@ -28,7 +27,9 @@ WIDTH, BANDS, ROWS = 5, 25, 5
 COORDINATES = BANDS * ROWS
 _FIRST_SLAB = 1 / 64  # expected darts of a unit of weight in the lowest slab of ranks
 _POISSON = 40
-_SLACK = 0.2  # over five standard deviations of the similarity that a signature estimates
+PART = 1000  # texts of a bucket that stay together; any two parts meet in one task
+BINS = 1024
+_SLACK = 0.1  # eight standard deviations of the similarity that a sketch of BINS estimates
 
 
 def weighted_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,22 +135,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = signatures.any(axis=1)
         offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
         keys = pa.array(band_keys(signatures[some]).ravel().view(np.int64))
-        sketches = pa.array([row.tobytes() for row in (signatures >> np.uint64(32)).astype(np.uint8)], pa.binary())
-        yield pa.record_batch([batch["doc_id"], batch["node"], pa.ListArray.from_arrays(pa.array(offsets), keys), sketches],
-                              ["doc_id", "node", "bands", "sketch"])
-
-
-def _close_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose signatures do not rule out ``similarity``; a sketch has a byte per coordinate."""
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-                           for c in ("sketch_a", "sketch_b"))
-            near = pa.array((left == right).mean(axis=1) >= similarity - _SLACK)
-            yield pa.record_batch([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
-
-    return (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .select("a", "b", "sketch_a", "sketch_b").mapInArrow(close, "a long, b long"))
+        yield pa.record_batch([batch["doc_id"], batch["node"], pa.ListArray.from_arrays(pa.array(offsets), keys)],
+                              ["doc_id", "node", "bands"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -164,6 +151,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
+def bin_sketches(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A byte of the least run hash in each of BINS bins for each text; zero where a bin is empty."""
+    hashes = mixed(runs)
+    least = np.full((len(first) - 1) * BINS, 2**64 - 1, np.uint64)
+    cells = np.repeat(np.arange(len(first) - 1), np.diff(first)) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
+    np.minimum.at(least, cells, hashes)
+    marks = (least // np.uint64(BINS) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    return np.where(least == 2**64 - 1, np.uint8(0), marks).reshape(-1, BINS)
+
+
+def class_links(runs: np.ndarray, first: np.ndarray, roots: np.ndarray, parts: np.ndarray,
+                similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes ``roots`` of texts; texts of two parts are compared across the parts only."""
+    sketches, sizes, roots = bin_sketches(runs, first), np.diff(first), roots.copy()
+    filled, whole, links = sketches > 0, parts.min() == parts.max(), []
+    for i in range(len(sizes) - 1):
+        others = i + 1 + np.flatnonzero((roots[i + 1:] != roots[i]) & (whole | (parts[i + 1:] != parts[i])))
+        same = ((sketches[others] == sketches[i]) & filled[i]).sum(axis=1)
+        others = others[same >= (similarity - _SLACK) * (filled[others] | filled[i]).sum(axis=1)]
+        if not len(others):
+            continue
+        n = sizes[others]
+        starts = np.cumsum(n) - n
+        theirs = runs[np.arange(n.sum()) + np.repeat(first[others] - starts, n)]
+        both = np.add.reduceat(np.isin(theirs, runs[first[i]:first[i + 1]]).astype(np.int64), starts)
+        for j in others[both >= similarity * (n + sizes[i] - both)]:
+            if roots[j] != roots[i]:
+                links.append((i, int(j)))
+                roots[roots == roots[j]] = roots[i]
+    return links
+
+
+def _links_between_classes(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between texts of different classes in ``buckets`` (key, node, root), no pair left out."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        runs, sizes = [], []
+        for batch in text_chunks(table.to_batches()):
+            found, first = weighted_runs(*text_bytes(batch["text"]))
+            runs.append(found)
+            sizes.append(np.diff(first))
+        first = np.append(0, np.cumsum(np.concatenate(sizes)))
+        node = table["node"].to_numpy()
+        links = class_links(np.concatenate(runs), first, table["root"].to_numpy(), table["part"].to_numpy(), similarity)
+        ends = node[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends.max(axis=1), "b": ends.min(axis=1)})
+
+    several = (buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+               .where("low < high").select("key", "parts"))
+    rows = (buckets.join(several, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("key", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+                    "part", "node", "root"))
+    return (rows.join(texts.hint("merge"), "node").groupBy("key", "left", "right")
+            .applyInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Class of every row of ``docs`` (doc_id, text): doc_id, class_id, n_links.
 
@@ -174,38 +219,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     alone (class_id is their own doc_id).
     """
     keyed = _text_key(docs)
-    signed = _stored(keyed.mapInArrow(_signed, "doc_id long, node long, bands array<long>, sketch binary"), "near-bands")
+    signed = _stored(keyed.mapInArrow(_signed, "doc_id long, node long, bands array<long>"), "near-bands")
 
     # copies count once; a bucket's centre is the text that meets the most others
     rows = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("key"))
     crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
     rows = rows.join(crowded, "key")
     buckets = _stored(rows.join(rows.groupBy("node").agg(F.sum("met").alias("reach")), "node")
-                      .select("node", "key", "reach", F.col("node").alias("root")), "near-buckets")
+                      .select("node", "key", "reach"), "near-buckets")
     met = buckets.select("node").distinct()
     # what has met grows with the corpus, so it is never broadcast
     texts = _stored(keyed.join(met.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")),
                     "near-texts")
-    sketches = _stored(signed.join(met, "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch")),
-                       "near-sketches")
-
-    links = tried = roots = None
-    while True:
-        # a bucket whose texts share a class is settled; in others all but past centres meet the next one
-        centres = (buckets.groupBy("key").agg(F.max(F.struct("reach", "node", "root")).alias("centre"),
-                                              F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low < high").select("key", "centre"))
-        stars = _stored(buckets.join(centres, "key").where("node != centre.node"), "near-stars")
-        pairs = stars.where("root != centre.root").select(
-            F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
-        pairs = _stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        found = _stored(_confirmed(_close_pairs(pairs, sketches, similarity), texts, similarity), "near-links")
-        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
-        if roots is not None and found.isEmpty():
-            break
+
+    centres = buckets.groupBy("key").agg(F.max(F.struct("reach", "node")).alias("centre"))
+    stars = _stored(buckets.join(centres, "key").where("node != centre.node")
+                    .select("key", "node", F.col("centre.node").alias("centre")), "near-stars")
+    pairs = stars.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+    links = _stored(_confirmed(pairs, texts, similarity), "near-links")
+    roots = connected_components(links)
+    # the centres have met all others of their buckets
+    rest = stars.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    more = _stored(_links_between_classes(rest, texts, similarity), "near-links")
+    if not more.isEmpty():
+        links = links.union(more)
         roots = connected_components(links)
-        buckets = (stars.select("node", "key", "reach").join(roots, "node", "left")
-                   .withColumn("root", F.coalesce("root", "node")))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("n_links"))

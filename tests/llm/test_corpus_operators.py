@@ -65,6 +65,30 @@ def test_a_chain_of_small_edits_is_one_class(spark):
     assert got == {i: i // 8 * 8 for i in range(len(chains))}
 
 
+def test_no_pair_hides_behind_texts_of_the_same_template(spark, monkeypatch):
+    rng, template = random.Random(5), prose(30, 300)
+
+    def edited(text, n):
+        for i in rng.sample(range(len(text)), n):
+            text = [*text[:i], f"w{rng.random()}", *text[i + 1:]]
+        return text
+
+    texts = [edited(template, 4) for _ in range(60)]
+    for _ in range(30):
+        pair = edited(template, 2)
+        texts += [edited(pair, 3), edited(pair, 3)]
+    runs = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    classes = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                classes = [min(classes[i], classes[j]) if c in (classes[i], classes[j]) else c for c in classes]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for part in (near.PART, 20):
+        monkeypatch.setattr(near, "PART", part)
+        assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == dict(enumerate(classes))
+
+
 def test_signature_agreement_estimates_similarity():
     import pyarrow as pa
     a = prose(7, 400)
