@@ -21,6 +21,8 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "comment", "comments", "consent", "cookie", "cookies", "footer", "header", "masthead", "menu",
                    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                    "reply", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# inside an article the other names may stand for its own parts, such as its header or a menu it describes
+IN_ARTICLES = FURNITURE_NAMES - {"banner", "cookie", "cookies", "footer", "header", "masthead", "menu", "notice", "widget"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "label"}
 HOST_PARTS = 64  # a busy host's pages are dealt over so many tasks
@@ -28,12 +30,23 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES = {"li": {"ul", "ol", "menu"}, "td": {"tr"}, "th": {"tr"}, "tr": {"table", "tbody", "thead"}, "dd": {"dl"}, "dt": {"dl"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
 Block = tuple[str, bool, str]  # tag path, whether it lies in a declared article, text
 
 
+def _declared(attributes: str) -> tuple[set[str], bool]:
+    """The class, id and role names of an element, in lower case, and whether it is hidden."""
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(value)))
+    names = {name for key in ("class", "id", "role") for name in values.get(key, "").lower().split()}
+    return names, ("hidden" in values and values["hidden"].lower() != "until-found"
+                   or values.get("aria-hidden", "").strip().lower() == "true"
+                   or bool(_NOT_SHOWN.search(values.get("style", ""))))
+
+
 def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, those in declared furniture left out."""
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, article, furniture
@@ -64,11 +77,12 @@ def text_blocks(page: str) -> list[Block]:
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in CLOSES:
                 stack.pop()
             _, path, article, furniture = stack[-1]
-            names = set(re.split(r"[^a-z0-9]+", " ".join(_NAMES.findall(attributes)).lower())) if attributes else set()
+            names, hidden = _declared(attributes) if attributes else (set(), False)
             article = article or tag in ("article", "main") or "main" in names
+            # scripts show a hidden body once the page is loaded
             furniture = (furniture or tag in FURNITURE_TAGS or tag == "header" and not article
-                         or tag != "body" and bool(names & FURNITURE_NAMES) or bool(attributes and _HIDDEN.search(attributes)))
-            stack.append((tag, f"{path}/{tag}{'.'.join(['', *sorted(names - {''})])}", article, furniture))
+                         or tag not in ("html", "body") and (hidden or bool(names & (IN_ARTICLES if article else FURNITURE_NAMES))))
+            stack.append((tag, f"{path}/{tag}{'.'.join(['', *sorted(names)])}", article, furniture))
         at = stack[-1]
     close()
     return blocks

@@ -151,6 +151,22 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in got} == {**{i: f"A & B one two three four{i}" for i in range(5)}, 9: ""}
 
 
+@pytest.mark.parametrize("attributes", [
+    'class="overflow-hidden"', 'style="overflow:hidden"', 'aria-hidden="false"', 'class="content has-sidebar"',
+    'class="article-header"', 'data-note="display:none"', "title='hidden'"])
+def test_ordinary_markup_hides_no_text(attributes):
+    for page in (f"<body {attributes}><p>text</p>", f"<body><div {attributes}><p>text</p></div>",
+                 f"<main {attributes}><p>text</p></main>", f"<main><div {attributes}>text</div></main>"):
+        assert [text for *_, text in pages.text_blocks(page)] == ["text"]
+
+
+@pytest.mark.parametrize("attributes", [
+    "hidden", 'hidden=""', 'style="color:red; display: none"', "aria-hidden=true", 'class="wide sidebar"', "id=comments"])
+def test_hidden_and_declared_furniture_is_left_out(attributes):
+    assert [text for *_, text in pages.text_blocks(f"<main><div {attributes}>gone</div><p>text</p></main>")] == ["text"]
+    assert [text for *_, text in pages.text_blocks('<main><div class="header">text</div></main>')] == ["text"]
+
+
 def test_search_matches_scoring_every_document(docs):
     got = search.top_documents(docs, docs.where("doc_id in (0, 5, 6)").selectExpr("doc_id query_id", "text"), k=2).collect()
     assert [(r.query_id, r["rank"], r.doc_id) for r in sorted(got)] == [(0, 1, 0), (0, 2, 1), (5, 1, 5)]
