@@ -1,12 +1,14 @@
 """Main text of web pages by a site style tree.
 
-The DOM trees of a host's pages are merged by tag path. A path whose text blocks repeat from page to page has a
-high entropy over the pages and so a low importance; such branches are removed from each page, along with
-those whose markup declares them to be furniture. A declared article keeps its own blocks.
+The DOM trees of a host's pages are merged by tag path, and each text at a path is a leaf. A leaf that many pages show
+has a high entropy over the pages and so a low importance; such leaves are removed from each page, along with
+branches whose markup declares them to be furniture. In a declared article a leaf has to be
+half as important to stay, and an article made up mostly of repeated leaves is a copy, which stays whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -88,40 +90,57 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaf(block: Block) -> int:
+    """Hash of a block's path and text; it is odd in a declared article."""
+    path, article, text = block
+    digest = hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True) & ~1 | article
+
+
+def _page_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(host, path, hash_) for host, page in zip(batch["host"].to_pylist(), batch["html"])
-                for path, hash_ in {(path, text) for path, article, text in text_blocks(page.as_py() or "") if not article}]
-        yield pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["host", "path", "block"])
+        leaves = [list({_leaf(block) for block in text_blocks(page.as_py() or "")}) for page in batch["html"]]
+        yield pa.record_batch([batch["host"], pa.array(leaves, pa.list_(pa.int64()))], ["host", "leaves"])
+
+
+def _kept(blocks: list[Block], low: set[int]) -> list[str]:
+    """The texts of a page without its leaves of low importance."""
+    repeated = [_leaf(block) in low for block in blocks] if low else [False] * len(blocks)
+    size = sum(len(text) for _, article, text in blocks if article)
+    copied = 2 * sum(len(text) for (_, article, text), again in zip(blocks, repeated) if article and again) > size
+    kept = [text for (_, article, text), again in zip(blocks, repeated) if not again or article and copied]
+    return kept or [text for *_, text in blocks]
 
 
 def main_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     Character references are decoded, white space in a block becomes one space and blocks are joined by one.
-    A null or empty page has an empty text. If every block of a page without a declared article is of low
-    importance, as on a host that repeats one page, all of them stay. Pages without a host are merged as one site.
+    A null or empty page has an empty text. If every block of a page is of low importance, as on a host that repeats
+    one page, all of them stay. Two pages alone do not make a notice of what their articles share. Pages without a host
+    are merged as one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string").alias("html"))
-    # entropy of a block over the k of m pages that show it, in units of log m
-    shown = hosted.select("host", "html").mapInArrow(_block_rows, "host string, path string, block string")
-    counts = shown.groupBy("host", "path", F.xxhash64("block").alias("block")).agg(F.count(F.lit(1)).alias("k"))
-    entropy = F.sum(F.col("k") * F.log("k")) / F.sum("k") / F.log(F.greatest(F.sum("k"), F.lit(2)))
-    low = (counts.groupBy("host", "path").agg((1 - entropy).alias("importance"))
-           .where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_list("path").alias("low")))
+    shown = hosted.select("host", "html").mapInArrow(_page_leaves, "host string, leaves array<long>")
+    sites = shown.groupBy("host").agg(F.count(F.lit(1)).alias("m"))
+    counts = shown.select("host", F.explode("leaves").alias("leaf")).groupBy("host", "leaf").agg(F.count(F.lit(1)).alias("k"))
+    # entropy of a leaf over the k of m pages that show it, in units of log m
+    importance = 1 - F.log("k") / F.log(F.greatest("m", F.lit(2)))
+    article = F.col("leaf").bitwiseAND(F.lit(1)) == 1
+    low = (counts.where("k > 1").join(sites, "host")
+           .where(F.when(article, (F.col("k") > 2) & (importance < least_importance / 2)).otherwise(importance < least_importance))
+           .groupBy("host").agg(F.collect_list("leaf").alias("low")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, paths in zip(batch["html"], batch["low"].to_pylist()):
-                blocks = text_blocks(page.as_py() or "")
-                kept = [text for path, article, text in blocks if article or path not in (paths or ())]
-                texts.append(" ".join(kept or [text for _, _, text in blocks]))
+            for page, low_leaves in zip(batch["html"], batch["low"]):
+                texts.append(" ".join(_kept(text_blocks(page.as_py() or ""), set(low_leaves.as_py() or ()))))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    # the paths of a host are few next to its pages, so they are repeated and its pages spread
+    # the repeated leaves of a host are few next to its pages, so they are copied and its pages spread
     part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
     low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     return (hosted.withColumn("part", part).join(low, ["host", "part"], "left").select("page_id", "url", "html", "low")

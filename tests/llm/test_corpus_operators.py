@@ -151,6 +151,12 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in got} == {**{i: f"A & B one two three four{i}" for i in range(5)}, 9: ""}
 
 
+def test_notices_repeated_in_articles_are_removed(spark):
+    rows = [(i, "http://h.example/a", f"<main><p>{' '.join(prose(i, 20))}</p><p>All rights reserved</p></main>") for i in range(9)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: " ".join(prose(i, 20)) for i in range(9)}
+
+
 @pytest.mark.parametrize("attributes", [
     'class="overflow-hidden"', 'style="overflow:hidden"', 'aria-hidden="false"', 'class="content has-sidebar"',
     'class="article-header"', 'data-note="display:none"', "title='hidden'"])
