@@ -99,7 +99,7 @@ def _leaf(block: Block) -> int:
 
 def _page_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        leaves = [list({_leaf(block) for block in text_blocks(page.as_py() or "")}) for page in batch["html"]]
+        leaves = [sorted({_leaf(block) for block in text_blocks(page.as_py() or "")}) for page in batch["html"]]
         yield pa.record_batch([batch["host"], pa.array(leaves, pa.list_(pa.int64()))], ["host", "leaves"])
 
 
@@ -122,10 +122,11 @@ def main_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string").alias("html"))
-    shown = hosted.select("host", "html").mapInArrow(_page_leaves, "host string, leaves array<long>")
+    # copies of a page count once, or a much repeated one would outweigh its site
+    shown = hosted.select("host", "html").mapInArrow(_page_leaves, "host string, leaves array<long>").distinct()
     sites = shown.groupBy("host").agg(F.count(F.lit(1)).alias("m"))
     counts = shown.select("host", F.explode("leaves").alias("leaf")).groupBy("host", "leaf").agg(F.count(F.lit(1)).alias("k"))
-    # entropy of a leaf over the k of m pages that show it, in units of log m
+    # entropy of a leaf over the k of m different pages that show it, in units of log m
     importance = 1 - F.log("k") / F.log(F.greatest("m", F.lit(2)))
     article = F.col("leaf").bitwiseAND(F.lit(1)) == 1
     low = (counts.where("k > 1").join(sites, "host")

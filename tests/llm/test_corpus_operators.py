@@ -157,6 +157,13 @@ def test_notices_repeated_in_articles_are_removed(spark):
     assert {r.page_id: r.text for r in got} == {i: " ".join(prose(i, 20)) for i in range(9)}
 
 
+def test_copies_of_a_page_do_not_outweigh_its_site(spark):
+    texts = [" ".join(prose(max(i - 400, 0), 20)) for i in range(410)]
+    rows = [(i, "http://h.example/a", f"<body><p>Our shop</p><p>{text}</p>") for i, text in enumerate(texts)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("attributes", [
     'class="overflow-hidden"', 'style="overflow:hidden"', 'aria-hidden="false"', 'class="content has-sidebar"',
     'class="article-header"', 'data-note="display:none"', "title='hidden'"])
