@@ -10,13 +10,16 @@ the source's permuted block list and shuffles their documents locally.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrule.llm.words import WORD_PATTERN
+from ferrule.session import fresh_path
 
 BLOCKS_PER_SOURCE = 1024
-MAX_BLOCKS = 250_000
+MAX_DRAWS = 10**9  # a hypergeometric draw takes no more; very many sources get fewer blocks each
+BROADCAST_BLOCKS = 250_000
 PLAN = "__mix_plan"
 
 
@@ -62,44 +65,59 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> l
     return split_quotas(taken, left, rng) + split_quotas(quotas - taken, shards - left, rng)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _planned(docs: DataFrame, weights: tuple[float, ...], max_repeats: int, shards: int, seed: int) -> DataFrame:
     """``docs`` with a struct column: size, source_size, target and the shard of each copy."""
     spark = docs.sparkSession
-    keys = docs.select(
-        F.col("source").cast("string").alias("source"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(BLOCKS_PER_SOURCE)).cast("int").alias("block"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
-    rows = keys.groupBy("source", "block").agg(F.sum("size").alias("size")).limit(MAX_BLOCKS + 1).collect()
-    if len(rows) > MAX_BLOCKS:
-        raise ValueError(f"more than {MAX_BLOCKS // BLOCKS_PER_SOURCE} sources; merge small ones first")
-    rng = np.random.default_rng(seed)
-    by_source: dict[str | None, list[tuple[int, int]]] = {}
-    for r in sorted(rows, key=lambda r: (r["source"] is None, r["source"] or "", r["block"])):
-        by_source.setdefault(r["source"], []).append((r["block"], r["size"]))
-    totals = [sum(size for _, size in blocks) for blocks in by_source.values()]
-    targets = source_targets(totals, [weights[i % len(weights)] for i in range(len(totals))], max_repeats)
-    draws, plans = [], []
-    for (source, blocks), total, target in zip(by_source.items(), totals, targets):
-        order = [blocks[i] for i in rng.permutation(len(blocks))]
-        copies = block_copies(np.array([size for _, size in order], np.int64), target, max_repeats)
-        drawn = [i for turn in range(max_repeats) for i in np.flatnonzero(copies > turn)]
-        draws.append(drawn)
-        plans.append([(source, block, total, target, []) for block, _ in order])
-    if draws:
-        quotas = split_quotas(np.array([len(d) for d in draws], np.int64), shards, rng)
-        for s, drawn in enumerate(draws):
-            for shard, part in enumerate(np.split(np.array(drawn, np.int64), np.cumsum([q[s] for q in quotas])[:-1])):
-                for i in part:
-                    plans[s][i][4].append(shard)
-    plan = spark.createDataFrame(
-        [row for rows in plans for row in rows],
-        "source string, block int, source_size long, target double, shards array<int>")
-    # at most MAX_BLOCKS small rows, whatever the number of documents
-    plan = F.broadcast(plan.select(F.struct("*").alias(PLAN)))
+    source = docs["source"].cast("string")
     size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     block = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"]), F.lit(BLOCKS_PER_SOURCE)).cast("int")
-    joined = docs.join(plan, docs["source"].cast("string").eqNullSafe(F.col(f"{PLAN}.source"))
-                       & (block == F.col(f"{PLAN}.block")), "left")
+    blocks = _stored(docs.select(source.alias("source"), block.alias("block"), size.alias("size"))
+                     .groupBy("source", "block").agg(F.sum("size").alias("size")), "mix-blocks")
+
+    # the driver holds a size, a target and the shard quotas of each source, but no blocks
+    totals = sorted(blocks.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
+    sizes = [r[1] for r in totals]
+    targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], max_repeats)
+    per_source = BLOCKS_PER_SOURCE
+    while per_source > 1 and per_source * max_repeats * len(sizes) >= MAX_DRAWS:
+        per_source //= 2
+    wanted = spark.createDataFrame([(r[0], i, r[1], float(t)) for i, (r, t) in enumerate(zip(totals, targets))],
+                                   "name string, nth long, source_size long, target double")
+
+    def draw(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        nth = table["nth"][0].as_py()
+        table = table.take(pa.array(np.random.default_rng([seed, nth]).permutation(table.num_rows)))
+        copies = block_copies(table["size"].to_numpy(), table["target"][0].as_py(), max_repeats)
+        places: list[list[int]] = [[] for _ in copies]
+        drawn = [i for turn in range(max_repeats) for i in np.flatnonzero(copies > turn)]
+        for place, i in enumerate(drawn):
+            places[i].append(place)
+        return table.select(["source", "block", "nth", "source_size", "target"]).append_column(
+            "places", pa.array(places, pa.list_(pa.int64())))
+
+    coarse = blocks.groupBy("source", F.pmod("block", F.lit(per_source)).alias("block")).agg(F.sum("size").alias("size"))
+    draws = _stored(coarse.join(wanted, F.col("source").eqNullSafe(F.col("name"))).drop("name").groupBy("nth").applyInArrow(
+        draw, "source string, block int, nth long, source_size long, target double, places array<long>"), "mix-draws")
+    quotas = np.zeros(len(sizes), np.int64)
+    for nth, n in draws.groupBy("nth").agg(F.sum(F.size("places"))).collect():
+        quotas[nth] = n
+    ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0).T
+    ends = spark.createDataFrame([(i, e.tolist()) for i, e in enumerate(ends)], "nth long, ends array<long>")
+    # a draw goes to the shard in whose share of the source's list it stands
+    plan = draws.join(ends, "nth").select("source", "block", "source_size", "target", F.transform(
+        "places", lambda place: F.size(F.filter("ends", lambda end: end <= place))).alias("shards"))
+    plan = plan.select(F.struct("*").alias(PLAN))
+    if draws.count() <= BROADCAST_BLOCKS:
+        plan = F.broadcast(plan)
+    joined = docs.join(plan, source.eqNullSafe(F.col(f"{PLAN}.source"))
+                       & (F.pmod(block, F.lit(per_source)) == F.col(f"{PLAN}.block")), "left")
     return joined.withColumn(PLAN, F.col(PLAN).withField("size", size))
 
 

@@ -125,6 +125,14 @@ def test_mixture_nears_targets_and_splits_exactly(docs):
     assert np.sum(parts, axis=0).tolist() == [5, 0, 17] and [p.sum() for p in parts] == [7, 7, 8]
 
 
+def test_mixture_of_many_sources(spark):
+    docs = spark.range(600_000).selectExpr("id doc_id", "concat('host', id % 400) source", "'two words' text")
+    got = mixing.mixture_report(docs).groupBy("target").agg({"taken": "sum", "doc_id": "count"}).collect()
+    assert sum(r["count(doc_id)"] for r in got) == 600_000 and len(got) == 3
+    for r in got:
+        assert r["sum(taken)"] == pytest.approx(r.target * r["count(doc_id)"] / 1500, rel=0.01)
+
+
 def test_chat_round_trip(spark):
     # turns made up to collide with the template
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\s> and <s>"), ("", "[INST"), ("odd\n\\role", "x</s>")]
