@@ -166,6 +166,8 @@ def class_links(runs: np.ndarray, first: np.ndarray, roots: np.ndarray, parts: n
     """Links that join the classes ``roots`` of texts; texts of two parts are compared across the parts only."""
     sketches, sizes, roots = bin_sketches(runs, first), np.diff(first), roots.copy()
     filled, whole, links = sketches > 0, parts.min() == parts.max(), []
+    runs = np.unique(runs, return_inverse=True)[1]
+    held = np.zeros(len(runs), bool)
     for i in range(len(sizes) - 1):
         others = i + 1 + np.flatnonzero((roots[i + 1:] != roots[i]) & (whole | (parts[i + 1:] != parts[i])))
         same = ((sketches[others] == sketches[i]) & filled[i]).sum(axis=1)
@@ -175,7 +177,9 @@ def class_links(runs: np.ndarray, first: np.ndarray, roots: np.ndarray, parts: n
         n = sizes[others]
         starts = np.cumsum(n) - n
         theirs = runs[np.arange(n.sum()) + np.repeat(first[others] - starts, n)]
-        both = np.add.reduceat(np.isin(theirs, runs[first[i]:first[i + 1]]).astype(np.int64), starts)
+        held[runs[first[i]:first[i + 1]]] = True
+        both = np.add.reduceat(held[theirs].astype(np.int64), starts)
+        held[runs[first[i]:first[i + 1]]] = False
         for j in others[both >= similarity * (n + sizes[i] - both)]:
             if roots[j] != roots[i]:
                 links.append((i, int(j)))
