@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm import language, mixing, near, packing, pages, quality, repeats, search
+from ferrule.llm import infill, language, mixing, near, packing, pages, quality, repeats, search, sources, substrings
 from ferrule.llm.words import WORD_PATTERN
 from ferrule.session import read_table
 
@@ -56,3 +56,22 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all documents for the ten that match each hundredth document best."""
     docs = read_table(spark, data_dir, "documents")
     return search.top_documents(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder documents for fill-in-the-middle training, restore them, and report digests of both."""
+    docs = infill.with_infilling(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    back = infill.without_infilling(docs.withColumn("output_sha256", F.sha2("text", 256)))
+    return back.select("doc_id", f"{infill.PLAN}.*", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how the sources of each language use its terms, over all documents."""
+    return sources.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut strings of 400 bytes or more that occur elsewhere from all documents; report what is left."""
+    docs = substrings.without_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = docs.select("doc_id", f"{substrings.CUT}.*")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
