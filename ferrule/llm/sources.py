@@ -127,11 +127,13 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     schema = "lang string, source string, term string, n long, documents long"
-    counts = cut_lineage(docs.mapInArrow(_term_counts, schema).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents")))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents")).where(
-        F.col("documents") >= MIN_DOCUMENTS).drop("documents")
-    uses = cut_lineage(counts.drop("documents").join(kept, ["lang", "term"]))
+    # Dealt by language and term, the counts are summed per source and per language in the same tasks.
+    counts = docs.mapInArrow(_term_counts, schema).repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    same = Window.partitionBy("lang", "term")
+    uses = cut_lineage(counts.withColumns({"lang_n": F.sum("n").over(same), "documents": F.sum("documents").over(same)}).where(
+        F.col("documents") >= MIN_DOCUMENTS).drop("documents"))
+    kept = uses.groupBy("lang", "term").agg(F.max("lang_n").alias("lang_n"))
     languages = kept.groupBy("lang").agg(F.count("term").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
