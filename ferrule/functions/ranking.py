@@ -1,9 +1,8 @@
 """Running totals and row ranks without a single-partition window.
 
-A window ordered over a whole table (or over a few large groups) runs in one
-task. Here the ordered key range of each group is cut at approximate quantiles into
-buckets whose count grows with the largest group; bucket totals form a small table whose running
-offsets are joined back, and only the rows of one bucket share a window task.
+A window ordered over a whole table (or over a few large groups) runs in one task. Here Spark deals the rows
+over ranges of (group, order), however large a group is; every range is summed on its own, and a range that goes on
+with a group of an earlier one adds that group's total so far. There is at most one such total per range.
 """
 
 from __future__ import annotations
@@ -13,11 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _as_cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]
+from ferrule.session import cut_lineage
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,61 +32,27 @@ def running_sums(
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     values: Mapping[str, Column],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_group_rows: int | None = None,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
-    """Add inclusive running sums of ``values`` within each group, in ``order_cols`` order.
+    """Add inclusive running sums of ``values`` within each group, in ascending ``order_cols`` order.
 
-    ``max_group_rows`` is an upper bound on any group's size, if the caller already
-    knows one; otherwise it is counted. Groups that fit one bucket are summed by a plain window.
-
-    The first order column must be numeric or a timestamp; it decides the bucket,
-    so rows that tie on it land in the same bucket and later order columns break
-    the tie inside the bucket. Order columns should make the order total.
+    Order columns should make the order total. Spark chooses the number of ranges, unless
+    ``rows_per_bucket`` asks for ranges of about that many rows, which costs a count.
     """
-    group_cols = list(group_cols)
-    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    largest = max_group_rows
-    if largest is None:
-        sizes = df.groupBy(*_as_cols(group_cols)).agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.agg(F.max("n")).first()[0] or 0
-    pieces = max(1, -(-largest // rows_per_bucket))
-    if pieces == 1:
-        w = Window.partitionBy(*(_as_cols(group_cols) or [F.lit(0)])).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({name: F.sum(expr).over(w) for name, expr in values.items()})
-
-    tmp = df.withColumn("_rs_key", order[0].cast("double"))
-    for name, expr in values.items():
-        tmp = tmp.withColumn(f"_rs_v_{name}", expr)
-    join_keys = group_cols if group_cols else ["_rs_one"]
-    if not group_cols:
-        tmp = tmp.withColumn("_rs_one", F.lit(0))
-    # Quantiles of the key as bounds give buckets of like size however the values cluster.
-    levels = [i / pieces for i in range(1, pieces)]
-    bounds = tmp.groupBy(*join_keys).agg(
-        F.percentile_approx("_rs_key", levels, max(10_000, 10 * pieces)).alias("_rs_bounds"))
-    tmp = join_on_keys(tmp, bounds, join_keys)
-    below = F.size(F.filter("_rs_bounds", lambda bound: bound < F.col("_rs_key")))
-    tmp = tmp.withColumn("_rs_bucket", F.when(F.col("_rs_key").isNull() | F.col("_rs_bounds").isNull(), 0).otherwise(below))
-    sums = [F.sum(f"_rs_v_{n}").alias(f"_rs_t_{n}") for n in values]
-    totals = tmp.groupBy(*join_keys, "_rs_bucket").agg(*sums)
-    w_off = Window.partitionBy(*_as_cols(join_keys)).orderBy("_rs_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = totals.select(
-        *join_keys,
-        "_rs_bucket",
-        *[(F.sum(f"_rs_t_{n}").over(w_off) - F.col(f"_rs_t_{n}")).alias(f"_rs_o_{n}") for n in values],
-    )
-    tmp = join_on_keys(tmp, offsets, [*join_keys, "_rs_bucket"])
-    w_in = Window.partitionBy(*_as_cols(join_keys), F.col("_rs_bucket")).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    for name in values:
-        tmp = tmp.withColumn(name, F.col(f"_rs_o_{name}") + F.sum(f"_rs_v_{name}").over(w_in))
-    drop = [c for c in tmp.columns if c.startswith("_rs_")]
-    return tmp.drop(*drop)
+    groups, order = list(group_cols), [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    rows = df.withColumns({f"_rs_v_{name}": expr for name, expr in values.items()})
+    ranges = [] if rows_per_bucket is None else [max(1, -(-df.count() // rows_per_bucket))]
+    # Range bounds are drawn from a sample, so the ranges are written once and read by both uses below.
+    rows = cut_lineage(rows.repartitionByRange(*ranges, *groups, *order).withColumn("_rs_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_rs_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_rs_range", *groups).agg(*[F.sum(f"_rs_v_{name}").alias(f"_rs_t_{name}") for name in values])
+    carried = totals.select("_rs_range", *groups, F.count(F.lit(1)).over(earlier).alias("_rs_n"), *[
+        F.sum(f"_rs_t_{name}").over(earlier).alias(f"_rs_o_{name}") for name in values]).where("_rs_n > 0")
+    rows = join_on_keys(rows, F.broadcast(carried), ["_rs_range", *groups], "left")
+    inside = Window.partitionBy("_rs_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(f"_rs_v_{name}").over(inside) + F.coalesce(f"_rs_o_{name}", F.lit(0)) for name in values}
+    rows = rows.withColumns(sums)
+    return rows.drop(*[c for c in rows.columns if c.startswith("_rs_")])
 
 
 def row_rank(
@@ -99,7 +60,7 @@ def row_rank(
     order_cols: Sequence[str | Column],
     group_cols: Sequence[str] = (),
     name: str = "rank",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add a 1-based row number within each group in ``order_cols`` order."""
     return running_sums(df, group_cols, order_cols, {name: F.lit(1).cast("long")}, rows_per_bucket)
