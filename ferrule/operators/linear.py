@@ -190,3 +190,19 @@ def logistic_minibatch_descent(batches: dict[int, tuple[np.ndarray, np.ndarray]]
 
 def linear_score(xcols: Sequence[str], w: Sequence[float], b: float = 0.0) -> Column:
     return sum((F.col(c).cast("double") * F.lit(float(v)) for c, v in zip(xcols, w)), F.lit(float(b)))
+
+
+def ridge_intervals(g: Gram, alpha: float, inputs: Sequence[Column]) -> tuple[Column, Column]:
+    """Prediction of a ridge fit and its standard deviation, as columns.
+
+    The penalty is a normal prior on the weights, the intercept's is flat; noise is the mean squared training residual.
+    """
+    w, b = ridge_solve(g, alpha)
+    theta, d = np.append(w, b), len(w)
+    xx = np.block([[g.xx, g.sx[:, None]], [g.sx[None, :], np.array([[g.n]])]])
+    noise = g.sse(w, b) / g.n
+    inverse = np.linalg.inv(xx + alpha * np.diag([1.0] * d + [0.0]))
+    x = [*inputs, F.lit(1.0)]
+    predicted = sum((c * F.lit(float(t)) for c, t in zip(x, theta)), F.lit(0.0))
+    spread = sum((a * c * F.lit(float(inverse[i, j])) for i, a in enumerate(x) for j, c in enumerate(x)), F.lit(1.0))
+    return predicted, F.sqrt(F.lit(noise) * spread)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.operators import decisions
 from ferrule.operators import episodes as ep
 from ferrule.plans.common import steps
 
@@ -175,3 +176,14 @@ def state_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.countDistinct("action").alias("n_actions"),
         F.countDistinct("episode_id").alias("n_episodes"))
     return v.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("agent_id")))
+
+
+def taxi_mdp_solution(spark: SparkSession, data_dir: str, gamma: float = 0.95) -> DataFrame:
+    """Best value and action of every taxi state, from the decision process that the whole log shows."""
+    return decisions.solve_decisions(decisions.transition_model(episode_transitions(spark, data_dir)), gamma)
+
+
+def monte_carlo_values(spark: SparkSession, data_dir: str, gamma: float = 0.95) -> DataFrame:
+    """Returns that whole taxi episodes earned after first taking each action in each state."""
+    steps_ = taxi_steps(spark, data_dir)
+    return decisions.first_visit_values(steps_, ep.discounted_returns(steps_, gamma))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators import cleaning, features
+from ferrule.operators.evaluation import distribution_shift
 from ferrule.operators.features import (
     Imputer,
     MinMaxScaler,
@@ -363,3 +364,8 @@ def sample_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(source_folder(spark, "sample_transform_model", data_dir))
     return model.transform(split).select("sample_id", "split", *FEATURES, "target")
 
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, baseline: str = "batch_a") -> DataFrame:
+    """How far every feature of the later export batches has moved from the batch that served for training."""
+    return distribution_shift(samples(spark, data_dir), FEATURES, "source_file", baseline)

@@ -216,3 +216,12 @@ def house_price_selection(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return out
 
 
+
+
+def house_price_intervals(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Predicted unit price of every test sale with its 95 percent interval."""
+    g = linear.gram(house_design(spark, data_dir), HOUSE_FEATURES, "unit_price")
+    predicted, sd = linear.ridge_intervals(g, alpha, [F.col(c).cast("double") for c in HOUSE_FEATURES])
+    rows = house_design(spark, data_dir, "test").select("sale_no", "unit_price", predicted.alias("predicted"), sd.alias("sd"))
+    rows = rows.withColumns({"low": F.col("predicted") - 1.96 * F.col("sd"), "high": F.col("predicted") + 1.96 * F.col("sd")})
+    return rows.withColumn("inside", F.col("unit_price").between(F.col("low"), F.col("high")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.operators import neural
+from ferrule.operators import evaluation, neural
 from ferrule.plans.common import FEATURES, samples
 from ferrule.session import read_table, work_path
 
@@ -47,6 +47,47 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def judged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete samples with a target of 0 or 1."""
+    rows = complete_rows(samples(spark, data_dir)).where(F.col("target").isin(0, 1))
+    return rows.where(~F.exists(F.array(*[F.col(c) for c in FEATURES]), F.isnan))
+
+
+def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality and calibration of every stored network version on the labelled samples."""
+    params = read_table(spark, data_dir, "model_params")
+    versions = [r[0] for r in params.select("model_version").distinct().orderBy("model_version").collect()]
+    scores = []
+    for version in versions:
+        logits = neural.dense_logits([F.col(c) for c in FEATURES], neural.load_dense_layers(params, version))
+        scores.append(F.struct(F.lit(version).alias("model_version"),
+                               F.aggregate(logits, F.lit(0.0), lambda before, z: z - before).alias("score")))
+    rows = judged_samples(spark, data_dir).select("target", F.array(*scores).alias("scores"))
+    right = F.filter("scores", lambda s: (s["score"] > 0).cast("int") == F.col("target"))
+    rows = rows.withColumn("right", right).select("target", F.when(F.size("right") == 1, F.col("right")[0]["model_version"]).alias(
+        "alone"), F.inline("scores")).withColumn("p", 1 / (1 + F.exp(-F.col("score")))).persist()
+    alone = rows.groupBy("model_version").agg(F.count_if(F.col("alone") == F.col("model_version")).alias("n_right_alone"))
+    return evaluation.calibration(rows, "model_version", "p", "target").join(
+        evaluation.ranking_quality(rows, "model_version", "score", "target"), "model_version").join(alone, "model_version").select(
+        "model_version", "n", "auc", "brier", "calibration_error", "n_right_alone")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, version: str = "v2") -> DataFrame:
+    """Loss and accuracy of a stored network after each feature's values are shuffled among the samples."""
+    layers = neural.load_dense_layers(read_table(spark, data_dir, "model_params"), version)
+    rows = judged_samples(spark, data_dir).select("sample_id", "target", *FEATURES)
+
+    def judged(df: DataFrame) -> DataFrame:
+        scored = df.withColumn("logits", neural.dense_logits([F.col(c) for c in FEATURES], layers))
+        return scored.withColumns({"loss": -neural.log_softmax_at(F.col("logits"), F.col("target")),
+                                   "right": (neural.argmax(F.col("logits")) == F.col("target")).cast("double")})
+
+    shuffled = judged(evaluation.permuted_features(rows, "sample_id", FEATURES)).groupBy("feature").agg(
+        F.avg("loss").alias("permuted_loss"), F.avg("right").alias("permuted_accuracy"))
+    loss = judged(rows).agg(F.avg("loss")).first()[0]
+    return shuffled.select("feature", F.lit(loss).cast("double").alias("loss"), "permuted_loss", "permuted_accuracy")
+
+
 # Requests --------------------------------------------------------------------------
 
 def earliest_requests(requests: DataFrame) -> DataFrame:
