@@ -222,6 +222,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     class. Texts shorter than five words are one run; null and wordless texts and rows without doc_id stay
     alone (class_id is their own doc_id).
     """
+    return _classified(docs, similarity).select("doc_id", "class_id", "n_links")
+
+
+def _classified(docs: DataFrame, similarity: float) -> DataFrame:
+    """``near_duplicates`` with two more columns: a hash of the text, and whether the row's class is kept in it."""
     keyed = _text_key(docs)
     signed = _stored(keyed.mapInArrow(_signed, "doc_id long, node long, bands array<long>"), "near-bands")
 
@@ -254,18 +259,24 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = signed.where("size(bands) > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     texts = texts.join(roots, "node", "left").join(degree, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    classes = texts.groupBy("root").agg(F.min("first").alias("class_id"))
-    member = texts.join(classes, "root").select("node", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return (signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(member, "node", "left")
-            .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    classes = texts.groupBy("root").agg(F.min(F.struct("first", "node")).alias("kept"))
+    member = texts.join(classes, "root").select("node", F.col("kept.first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                                                (F.col("node") == F.col("kept.node")).alias("keeps"))
+    found = signed.withColumn("own", F.when(F.size("bands") > 0, F.col("node"))).join(
+        member.withColumnRenamed("node", "own"), "own", "left")
+    return found.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
+                        F.coalesce("n_links", F.lit(0)).alias("n_links"), "node", F.coalesce("keeps", F.lit(True)).alias("keeps"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, all columns, that have the smallest doc_id of their class.
+    """The rows of ``docs``, all columns, less those whose text repeats or nearly repeats one that stays.
 
-    Rows without doc_id all stay. Of rows with the same doc_id one stays.
+    Of each class the text with the smallest doc_id stays. Different texts that share a doc_id are judged apart; of rows
+    that repeat both id and text one stays. Rows without doc_id all stay.
     """
-    kept = near_duplicates(docs, similarity).where("doc_id = class_id").select(F.col("doc_id").alias("__kept")).distinct()
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.join(kept, known["doc_id"] == kept["__kept"], "left_semi").unionByName(docs.where("doc_id is null"))
+    kept = _classified(docs, similarity).where("doc_id = class_id AND keeps").select(
+        F.col("doc_id").alias("__kept"), F.col("node").alias("__node")).distinct()
+    keyed = docs.withColumn("__text", F.xxhash64(F.col("text").cast("string")))
+    known = keyed.where("doc_id is not null").dropDuplicates(["doc_id", "__text"])
+    same = (known["doc_id"] == kept["__kept"]) & (known["__text"] == kept["__node"])
+    return known.join(kept, same, "left_semi").unionByName(keyed.where("doc_id is null")).drop("__text")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 DOCS_PER_GROUP = 50_000
+END_OF_TEXT = "<|endoftext|>"  # the token that follows the ranks of the vocabulary
 # The split of byte-level BPE vocabularies: letters, digits, contractions, other signs, white space.
 SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 ASCII_SPLIT = re.compile(r" ?[A-Za-z]+| ?[0-9]+|'(?:[sdmt]|ll|ve|re)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
@@ -35,7 +36,7 @@ class TokenBytes(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.most = most
+        self.most, self.end = most, np.array([len(ranks)], "<u4").tobytes()
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
 
@@ -46,9 +47,9 @@ class TokenBytes(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        """Ids of a whole text: byte-level BPE never merges across pretokens."""
+        """Ids of a whole text: byte-level BPE never merges across pretokens or the end-of-text token."""
         split = ASCII_SPLIT if text.isascii() else SPLIT
-        return b"".join(map(self.__getitem__, split.findall(text)))
+        return self.end.join(b"".join(map(self.__getitem__, split.findall(part))) for part in text.split(END_OF_TEXT))
 
 
 def cut_points(n: int, capacity: int) -> list[tuple[int, int]]:

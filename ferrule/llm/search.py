@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ferrule.llm.words import text_bytes, text_chunks, word_hashes, word_spans
 
-K1, B, BLOCK, DOCS_PER_SHARD = 1.2, 0.75, 64, 8000
+K1, B, BLOCK, SHARD_BYTES, CHUNK_BYTES = 1.2, 0.75, 64, 32 << 20, 1 << 20
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -35,7 +35,12 @@ class ShardIndex:
     """Inverted index of one shard; ``average`` is the mean length of all documents everywhere."""
 
     def __init__(self, texts: pa.Array, average: float):
-        doc, term, count, lengths = term_counts(texts)
+        parts, begun = [], 0
+        for chunk in text_chunks([pa.record_batch([texts], ["text"])], limit=CHUNK_BYTES):
+            doc, term, count, lengths = term_counts(chunk["text"])
+            parts.append(((doc + begun).astype(np.int32), term, count.astype(np.int32), lengths))
+            begun += chunk.num_rows
+        doc, term, count, lengths = map(np.concatenate, zip(*parts)) if parts else term_counts(texts)
         impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(average, 1e-9)))
         order = np.lexsort((doc, term))
         self.doc, self.impact, term, self.size = doc[order], impact[order], term[order], len(texts)
@@ -89,7 +94,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     counts = docs.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     total = docs.count()
     average = (counts.where("term = 0").agg(F.sum("n")).first()[0] or 0) / max(total, 1)
-    shards = max(1, round(total / DOCS_PER_SHARD))
+    shards = max(1, round((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES))
     weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = (queries.mapInArrow(query_terms, "query_id long, term long").distinct().join(counts, "term")
                 .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))

@@ -108,9 +108,8 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert got.sequence_id.nunique() <= math.ceil(got.length.sum() / 64) + 1
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     cache = packing.TokenBytes(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    for text in ("It's  12 o'clock\n\n é½ _x_ <|endoftext|> ", "we'll\t\tsee...", ""):
+    for text in ("It's  12 o'clock\n\n é½ _x_ <|endoftext|> ", "<|endoftext|> <|endoftext|><|endoftext", "we'll\t\tsee...", ""):
         assert np.frombuffer(cache.of(text), "<u4").tolist() == encoder.encode(text, add_special_tokens=False).ids
 
 
@@ -193,6 +192,30 @@ def test_search_matches_scoring_every_document(docs):
     assert [(r.query_id, r["rank"], r.doc_id) for r in sorted(got)] == [(0, 1, 0), (0, 2, 1), (5, 1, 5)]
 
 
+def test_search_over_shards_and_blocks_matches_full_scoring(spark, monkeypatch):
+    rng, vocabulary = random.Random(8), prose(40, 300)
+    texts = [" ".join(rng.choices(vocabulary[:rng.choice((20, 300))], k=rng.randint(1, 60))) for _ in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(search, "SHARD_BYTES", sum(map(len, texts)) // 3)
+    counts = [collections.Counter(words(t)) for t in texts]
+    found, mean = collections.Counter(w for c in counts for w in c), sum(c.total() for c in counts) / 900
+    expected = set()
+    for q in range(0, 900, 100):
+        scores = [sum(math.log(1 + (900 - found[w] + 0.5) / (found[w] + 0.5)) * 2.2 * c[w] / (
+            c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in counts[q] if w in c) for c in counts]
+        best = sorted((-round(x, 9), i) for i, x in enumerate(scores) if x)[:10]
+        expected |= {(q, rank + 1, i, -x) for rank, (x, i) in enumerate(best)}
+    got = search.top_documents(docs, docs.where("doc_id % 100 = 0").selectExpr("doc_id query_id", "text")).collect()
+    assert {(r.query_id, r["rank"], r.doc_id, round(r.score, 9)) for r in got} == expected
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b = " ".join(prose(50, 80)), " ".join(prose(51, 80))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a), (3, b), (1, a), (4, None), (4, "")], "doc_id long, text string")
+    got = near.without_near_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, a), (1, b), (4, None), (4, "")]))
+
+
 def test_quality_and_language_learn_and_score(spark):
     good, bad = [(i, " ".join(prose(i, 60)), "aa") for i in range(200)], [(i, "WIN!! $$$ " * 20, "bb") for i in range(200, 400)]
     docs = spark.createDataFrame([*good, *bad, (400, None, None), (401, "12", None)], "doc_id long, text string, lang string")
