@@ -8,6 +8,7 @@ half as important to stay, and an article made up mostly of repeated leaves is a
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import html
 import re
@@ -23,15 +24,17 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "comment", "comments", "consent", "cookie", "cookies", "footer", "header", "masthead", "menu",
                    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                    "reply", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
-# inside an article the other names may stand for its own parts, such as its header or a menu it describes
-IN_ARTICLES = FURNITURE_NAMES - {"banner", "cookie", "cookies", "footer", "header", "masthead", "menu", "notice", "widget"}
+# inside the main part, and more so inside an article, other names may stand for its own parts, such as its header
+IN_MAIN = FURNITURE_NAMES - {"banner", "footer", "header", "masthead", "menu", "widget"}
+IN_ARTICLES = IN_MAIN - {"cookie", "cookies", "notice"}
+LONGEST_PATH = 1000
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "label"}
 HOST_PARTS = 64  # a busy host's pages are dealt over so many tasks
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CLOSES = {"li": {"ul", "ol", "menu"}, "td": {"tr"}, "th": {"tr"}, "tr": {"table", "tbody", "thead"}, "dd": {"dl"}, "dt": {"dl"}}
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b(?:\"[^\"<]*\"|'[^'<]*'|\"[^\"]{0,999}\"|'[^']{0,999}'|[^'\"<>])*+>.*?(?:</\1\s*>|\Z)"
+                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"<]*\"|'[^'<]*'|\"[^\"]{0,999}\"|'[^']{0,999}'|[^'\"<>])*+)>|<[!?][^<>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
@@ -51,13 +54,13 @@ def _declared(attributes: str) -> tuple[set[str], bool]:
 
 def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, those in declared furniture left out."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, article, furniture
-    blocks, parts, at = [], [], stack[0]
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, main part (1) or article (2), furniture
+    blocks, parts, at, open_ = [], [], stack[0], collections.Counter()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not at[3]:
-            blocks.append((at[1], at[2], text))
+            blocks.append((at[1], at[2] > 0, text))
         parts.clear()
 
     for m in _TOKEN.finditer(page):
@@ -72,19 +75,25 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close()
         if end:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            closed = "" if open_[tag] else tag
+            while closed != tag:
+                closed = stack.pop()[0]
+                open_[closed] -= 1
         elif tag not in VOID:
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in CLOSES:
-                stack.pop()
+                open_[stack.pop()[0]] -= 1
             _, path, article, furniture = stack[-1]
             names, hidden = _declared(attributes) if attributes else (set(), False)
-            article = article or tag in ("article", "main") or "main" in names
+            article = 2 if tag == "article" else article or int(tag == "main" or "main" in names)
             # scripts show a hidden body once the page is loaded
             furniture = (furniture or tag in FURNITURE_TAGS or tag == "header" and not article
-                         or tag not in ("html", "body") and (hidden or bool(names & (IN_ARTICLES if article else FURNITURE_NAMES))))
-            stack.append((tag, f"{path}/{tag}{'.'.join(['', *sorted(names)])}", article, furniture))
+                         or tag not in ("html", "body") and (hidden or bool(names & (FURNITURE_NAMES, IN_MAIN, IN_ARTICLES)[article])))
+            # a name with digits tells pages apart, not places on a page
+            path += f"/{tag}{'.'.join(['', *sorted(n for n in names if not any(map(str.isdigit, n)))])}"
+            if len(path) > LONGEST_PATH:
+                path = hashlib.sha256(path.encode("utf-8", "replace")).hexdigest()
+            stack.append((tag, path, article, furniture))
+            open_[tag] += 1
         at = stack[-1]
     close()
     return blocks

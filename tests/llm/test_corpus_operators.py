@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -187,6 +188,19 @@ def test_hidden_and_declared_furniture_is_left_out(attributes):
     assert [text for *_, text in pages.text_blocks('<main><div class="header">text</div></main>')] == ["text"]
 
 
+def test_notices_go_from_the_main_part_and_numbered_names_leave_the_path():
+    assert [t for *_, t in pages.text_blocks("<main><div class=notice>gone</div><p>text</p></main>")] == ["text"]
+    paths = {pages.text_blocks(f"<body class=postid-{i}><p>text</p></body>")[0] for i in range(2)}
+    assert len(paths) == 1
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<p class=\"x", "<!", "<b \"'", "</x>", "<div></i>"])
+def test_a_megabyte_of_broken_markup_is_read_in_seconds(piece):
+    start = time.perf_counter()
+    pages.text_blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 20
+
+
 def test_search_matches_scoring_every_document(docs):
     got = search.top_documents(docs, docs.where("doc_id in (0, 5, 6)").selectExpr("doc_id query_id", "text"), k=2).collect()
     assert [(r.query_id, r["rank"], r.doc_id) for r in sorted(got)] == [(0, 1, 0), (0, 2, 1), (5, 1, 5)]
