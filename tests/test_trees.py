@@ -139,3 +139,25 @@ def test_missing_values_go_left(spark):
     got = {r.point_id: r.leaf for r in df.select("point_id", tree.route().alias("leaf")).collect()}
     for i in range(80):
         assert got[i] == predict(nodes, filled[i])[0]
+
+
+def test_median_splits_do_not_depend_on_the_rows_a_task_holds(spark):
+    from ferrule.operators.trees import _best_splits_mae
+
+    rng = np.random.default_rng(4)
+    rows = [(1 + i % 2, float(rng.integers(0, 9)) if i % 3 else float(rng.normal()), None if i % 17 == 0 else float(rng.integers(0, 25)),
+             float(rng.normal())) for i in range(240)]
+    df = spark.createDataFrame(rows, "__node long, __y double, __x0 double, __x1 double")
+    expected = {}
+    for node in (1, 2):
+        part = [(y, (-np.inf if a is None else a, b)) for n, y, a, b in rows if n == node]
+        tries = []
+        for f in (0, 1):
+            values = sorted({x[f] for _, x in part})[:-1]
+            for v in (v for v in values if np.isfinite(v)):
+                sides = [np.array([y for y, x in part if (x[f] <= v) == left]) for left in (True, False)]
+                tries.append((round(sum(np.abs(s - np.median(s)).sum() for s in sides) / len(part), 9), f, v))
+        expected[node] = min(tries)
+    for size in (7, 50, 1000):
+        got = _best_splits_mae(df, 2, rows_per_task=size)
+        assert {n: (round(imp, 9), f, v) for n, (imp, f, v) in got.items()} == expected
