@@ -30,6 +30,23 @@ def holdout_split(df: DataFrame, key: str, test_size: int | float = 100, seed: i
     return ranked.withColumn("split", F.when(F.col("__r") <= n_test, "test").otherwise("train")).drop("__u", "__r")
 
 
+def three_way_split(df: DataFrame, key: str, train: float = 0.8, val: float = 0.1, test: float = 0.1,
+                    seed: int = 42) -> DataFrame:
+    """Add ``split`` ('train', 'val', 'test') at random and repeatably, for targets without classes.
+
+    In order of (u(seed, key), key) the first ceil(test·n) rows are for testing and the next
+    ceil(val/(train+val)·m) of the m left for validation.
+    """
+    if abs(train + val + test - 1.0) > 1e-6:
+        raise ValueError("ratios must sum to 1")
+    n = df.count()
+    n_test = math.ceil(test * n)
+    n_val = math.ceil(val / (train + val) * (n - n_test)) if train + val > 0 else 0
+    ranked = row_rank(df.withColumn("__u", uniform(seed, F.col(key))), ["__u", key], name="__r")
+    return ranked.withColumn("split", F.when(F.col("__r") <= n_test, "test").when(F.col("__r") <= n_test + n_val, "val")
+                             .otherwise("train")).drop("__u", "__r")
+
+
 def largest_remainder(total: int, sizes: dict, order_key=None) -> dict:
     """Share ``total`` among classes in proportion to ``sizes``; remainders by size, ties to the smaller class."""
     n = sum(sizes.values())

@@ -102,3 +102,20 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per (split, label): the window runs over this small table only.
     w = Window.partitionBy("split")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(w))
+
+
+def stopping_criteria_report(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
+    """Where each run stops on falling validation loss and on rising accuracy, and the best value that came later."""
+    known = metrics(spark, data_dir).where(F.col("value").isNotNull())
+    reports = []
+    for metric, mode in (("val_loss", "min"), ("val_acc", "max")):
+        runs = known.where(F.col("metric") == metric).groupBy("run_id").agg(
+            F.array_sort(F.collect_list(F.struct("epoch", "value"))).alias("values"))
+        runs = runs.withColumn("s", early_stop_state(F.col("values"), patience, 0.0, mode))
+        runs = runs.withColumn("after", F.filter("values", lambda x: F.coalesce(x["epoch"] > F.col("s.stop_epoch"), F.lit(False))))
+        later = F.filter(F.transform("after", lambda x: x["value"]), lambda v: ~F.isnan(v))
+        reports.append(runs.select(
+            "run_id", F.lit(metric).alias("metric"), F.lit(mode).alias("mode"), "s.stop_epoch", "s.best_epoch",
+            F.col("s.best").alias("best_value"), F.size("after").cast("long").alias("n_after"),
+            (F.array_min if mode == "min" else F.array_max)(later).alias("best_after")))
+    return reports[0].union(reports[1])

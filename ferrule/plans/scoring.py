@@ -158,3 +158,20 @@ def batch_scoring(spark: SparkSession, data_dir: str, version: str = "v2") -> Da
     out = work_path(spark, "tables", "scored_requests")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def scoring_service_metrics(spark: SparkSession, data_dir: str, version: str = "v2") -> DataFrame:
+    """Requests, predictions, errors and retries of the scoring service per UTC day and client."""
+    requests = read_table(spark, data_dir, "score_requests")
+    scored = score_requests(requests, neural.load_dense_layers(read_table(spark, data_dir, "model_params"), version), version)
+    right = F.col("error").isNull()
+    per_request = scored.groupBy("request_id").agg(
+        F.min("received_at").alias("received_at"), F.min("client").alias("client"), F.count_if(right).alias("n"),
+        F.count_if(~right).alias("errors"), F.sum("prediction").alias("ones"), F.sum("confidence").alias("confidence"))
+    received = requests.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).alias("day")
+    n = F.nullif(F.sum("n"), F.lit(0))
+    return per_request.join(received, "request_id").groupBy(day, "client").agg(
+        F.count(F.lit(1)).alias("requests_total"), F.sum("n").alias("predictions_total"), F.sum("errors").alias("errors_total"),
+        F.sum(F.col("received") - 1).alias("retries_total"), (F.sum("ones") / n).alias("class_1_share"),
+        (F.sum("confidence") / n).alias("mean_confidence"))

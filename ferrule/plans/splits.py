@@ -76,3 +76,8 @@ def sample_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     df = samples(spark, data_dir)
     return sampling.gaussian_noise(df, "sample_id", FEATURES, 0.01).select("sample_id", *FEATURES)
+
+
+def three_way_house_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validation and test sales at random, as prices have no classes to keep in proportion."""
+    return sampling.three_way_split(houses(spark, data_dir), "sale_no").select("sale_no", "split")

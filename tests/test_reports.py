@@ -9,9 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ferrule.operators import accumulation, decisions, evaluation
-from ferrule.plans import episodes, features, house, scoring, training
-from ferrule.plans.common import FEATURES, HOUSE_FEATURES
+from ferrule.operators import accumulation, decisions, evaluation, sampling
+from ferrule.plans import classifiers, episodes, features, house, runs, scoring, splits, training
+from ferrule.plans.common import FEATURES, HOUSE_FEATURES, metrics
 
 
 def uniform(seed, key) -> float:
@@ -206,3 +206,58 @@ def test_a_stopped_run_continues_as_an_unbroken_one(spark, tmp_path):
 def test_resumable_training_of_the_samples(spark, small_dir):
     got = training.resumable_training(spark, small_dir, stop_after=1).collect()
     assert [(r.epoch, r.n_updates, len(r.weights)) for r in got] == [(0, 4, 21)]
+
+
+def test_three_way_split(spark, small_dir):
+    keys = table(small_dir, "house_sales").sale_no.tolist()
+    order = sorted(keys, key=lambda k: (uniform(42, k), k))
+    n_test = math.ceil(0.1 * len(keys))
+    n_val = math.ceil(0.1 / (0.8 + 0.1) * (len(keys) - n_test))
+    got = {r.sale_no: r.split for r in splits.three_way_house_split(spark, small_dir).collect()}
+    assert got == {k: "test" if i < n_test else "val" if i < n_test + n_val else "train" for i, k in enumerate(order)}
+    with pytest.raises(ValueError):
+        sampling.three_way_split(spark.range(3), "id", 0.8, 0.1, 0.2)
+
+
+def test_service_totals_cover_every_request(spark, small_dir):
+    raw = table(small_dir, "score_requests").sort_values(["received_at", "client"])
+    first = raw.drop_duplicates("request_id")
+    got = scoring.scoring_service_metrics(spark, small_dir).toPandas()
+    assert got.requests_total.sum() + got.retries_total.sum() == len(raw)
+    expected = first.groupby([first.received_at.dt.date, "client"]).size()
+    assert {(r.day, r.client): r.requests_total for r in got.itertuples()} == expected.to_dict()
+    scored = scoring.batch_scoring(spark, small_dir).toPandas()
+    assert got.errors_total.sum() == scored.error.notna().sum() and got.predictions_total.sum() == scored.error.isna().sum()
+    assert math.isclose((got.class_1_share * got.predictions_total).sum(), scored.prediction.sum())
+
+
+def test_stopping_report_matches_a_loop_over_epochs(spark, small_dir):
+    rows = metrics(spark, small_dir).where("value is not null").toPandas().sort_values("epoch")
+    expected = {}
+    for (run, metric), g in rows[rows.metric.isin(["val_loss", "val_acc"])].groupby(["run_id", "metric"]):
+        sign, values = (1 if metric == "val_loss" else -1), list(zip(g.epoch, g.value))
+        (best_epoch, best), misses, stop = values[0], 0, None
+        for epoch, v in values[1:]:
+            if sign * v < sign * best:
+                best_epoch, best, misses = epoch, v, 0
+            else:
+                misses += 1
+                if misses == 10:
+                    stop = epoch
+                    break
+        after = [v for e, v in values if stop is not None and e > stop]
+        known = [sign * v for v in after if v == v]
+        expected[run, metric] = (stop, best_epoch, repr(float(best)), len(after), sign * min(known) if known else None)
+    got = runs.stopping_criteria_report(spark, small_dir).collect()
+    assert {(r.run_id, r.metric): (r.stop_epoch, r.best_epoch, repr(r.best_value), r.n_after, r.best_after) for r in got} == expected
+
+
+def test_income_errors_add_up(spark, sf_dir):
+    got = classifiers.income_error_by_group(spark, sf_dir).toPandas()
+    totals = []
+    for _, g in got.groupby("attribute"):
+        high, low = g.high_share, 1 - g.high_share
+        assert np.allclose(g.accuracy, 1 - g.false_positive_rate.fillna(0) * low - g.false_negative_rate.fillna(0) * high)
+        totals.append((g.n_test.sum(), round((g.accuracy * g.n_test).sum()), (high * g.n_test).sum() / g.n_test.sum()))
+    assert totals[0][:2] == totals[1][:2]
+    assert totals[0][1] / totals[0][0] > max(totals[0][2], 1 - totals[0][2])
