@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.operators.episodes import EPISODE
+from ferrule.session import cut_lineage
 
 TIE = 1e-9
 
@@ -73,3 +77,52 @@ def first_visit_values(steps: DataFrame, returns: DataFrame) -> DataFrame:
     firsts = visits.join(ended, EPISODE, "left_semi").groupBy(EPISODE, "state", "action").agg(F.min_by("g", "step").alias("g"))
     return firsts.groupBy("state", "action").agg(F.count(F.lit(1)).alias("n_episodes"), F.avg("g").alias("q"),
                                                  F.min("g").alias("lowest"), F.max("g").alias("highest"))
+
+
+def greedy_choices(qtable: DataFrame) -> DataFrame:
+    """Per state the lowest action whose q is within TIE of the largest; actions without a q are no choice."""
+    states = qtable.groupBy("state").agg(F.max("q").alias("best"), F.collect_list(F.struct("action", "q")).alias("known"))
+    near = F.filter("known", lambda a: a["q"] >= F.col("best") - TIE)
+    return states.select("state", F.array_min(F.transform(near, lambda a: a["action"])).alias("action"))
+
+
+def policy_values(model: DataFrame, policy: DataFrame, gamma: float = 0.95) -> DataFrame:
+    """Value of every state of a ``transition_model`` when each action is taken with its ``share`` in ``policy``.
+
+    The model is bounded by the environment's states and actions; the driver solves one linear system of that size.
+    """
+    rows = model.join(policy, ["state", "action"]).select("state", "share", "reward", "n", "next").collect()
+    index = {s: i for i, s in enumerate(sorted({r["state"] for r in rows}))}
+    system, reward = np.eye(len(index)), np.zeros(len(index))
+    for r in rows:
+        at = index[r["state"]]
+        reward[at] += r["share"] * r["reward"]
+        for t in r["next"]:
+            if t["next_state"] in index:
+                system[at, index[t["next_state"]]] -= gamma * r["share"] * t["n"] / r["n"]
+    values = np.linalg.solve(system, reward).tolist() if rows else []
+    return model.sparkSession.createDataFrame(list(zip(index, values)), "state int, value double")
+
+
+def compare_policies(transitions: DataFrame, choices: Mapping[str, DataFrame], gamma: float = 0.95) -> DataFrame:
+    """What each policy would earn from the first states of the logged episodes, beside the logged behaviour.
+
+    ``choices`` maps a name to one action per state. Where the log never shows a state's choice, the logged mix of
+    actions takes its place; ``covered`` is the share of states whose choice stood.
+    """
+    model = cut_lineage(transition_model(transitions))
+    logged = model.select("state", "action", (F.col("n") / F.sum("n").over(Window.partitionBy("state"))).alias("share"))
+    starts = transitions.where(F.col("step") == 0).groupBy("state").agg(F.count(F.lit(1)).alias("episodes")).persist()
+    n_states = F.lit(model.select("state").distinct().count())
+    reports = []
+    for name, chosen in {"logged": None, **choices}.items():
+        policy, covered = logged, F.lit(1.0)
+        if chosen is not None:
+            stood = cut_lineage(model.select("state", "action").join(chosen, ["state", "action"]).withColumn("share", F.lit(1.0)))
+            policy = stood.unionByName(logged.join(stood, "state", "left_anti"))
+            covered = F.try_divide(F.lit(stood.count()), n_states)
+        worth = starts.join(policy_values(model, policy, gamma), "state", "left")
+        earned = F.sum(F.col("episodes") * F.coalesce("value", F.lit(0.0)))
+        reports.append(worth.agg(F.lit(name).alias("policy"), F.coalesce(F.sum("episodes"), F.lit(0)).alias("n_episodes"),
+                                 F.try_divide(earned, F.sum("episodes")).alias("value"), covered.alias("covered")))
+    return reduce(DataFrame.unionByName, reports)

@@ -39,6 +39,16 @@ class Gram:
         cxy = self.xy - self.n * mx * my
         return mx, cxx, cxy, my
 
+    def __add__(self, other: "Gram") -> "Gram":
+        return Gram(self.n + other.n, self.sx + other.sx, self.sy + other.sy, self.xx + other.xx,
+                    self.xy + other.xy, self.yy + other.yy)
+
+    def rescaled(self, low: np.ndarray, scale: np.ndarray) -> "Gram":
+        """The statistics of ``(x - low) * scale`` in place of x."""
+        sx, cross = self.sx - self.n * low, np.outer(self.sx, low)
+        xx = self.xx - cross - cross.T + self.n * np.outer(low, low)
+        return Gram(self.n, sx * scale, self.sy, xx * np.outer(scale, scale), (self.xy - self.sy * low) * scale, self.yy)
+
     def sse(self, w: np.ndarray, b: float = 0.0) -> float:
         """Σ (y - b - x·w)² from the sums."""
         v = (self.yy - 2 * b * self.sy - 2 * w @ self.xy + self.n * b * b + 2 * b * (w @ self.sx)

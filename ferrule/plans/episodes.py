@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.functions.hashing import uniform
 from ferrule.operators import decisions
 from ferrule.operators import episodes as ep
 from ferrule.plans.common import steps
@@ -187,3 +188,12 @@ def monte_carlo_values(spark: SparkSession, data_dir: str, gamma: float = 0.95)
     """Returns that whole taxi episodes earned after first taking each action in each state."""
     steps_ = taxi_steps(spark, data_dir)
     return decisions.first_visit_values(steps_, ep.discounted_returns(steps_, gamma))
+
+
+def offline_policy_evaluation(spark: SparkSession, data_dir: str, gamma: float = 0.95) -> DataFrame:
+    """What policies learned from half of the taxi episodes would earn, judged by the other half."""
+    moves = episode_transitions(spark, data_dir)
+    teaches = uniform(42, F.col("episode_id")) < 0.5
+    choices = {name: decisions.greedy_choices(ep.batch_q_iteration(moves.where(teaches), target, gamma))
+               for name, target in (("q_learning", "max"), ("sarsa", "sarsa"))}
+    return decisions.compare_policies(moves.where(~teaches), choices, gamma)

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from ferrule.operators import linear
 from ferrule.operators.features import MinMaxScaler, decimal_year_to_date
 from ferrule.operators.sampling import fold_of, minibatch_sample
+from ferrule.functions.quantiles import exact_medians
 from ferrule.functions.ranking import row_rank
 from ferrule.plans.common import HOUSE_FEATURES, houses
 
@@ -225,3 +226,40 @@ def house_price_intervals(spark: SparkSession, data_dir: str, alpha: float = 1.0
     rows = house_design(spark, data_dir, "test").select("sale_no", "unit_price", predicted.alias("predicted"), sd.alias("sd"))
     rows = rows.withColumns({"low": F.col("predicted") - 1.96 * F.col("sd"), "high": F.col("predicted") + 1.96 * F.col("sd")})
     return rows.withColumn("inside", F.col("unit_price").between(F.col("low"), F.col("high")))
+
+
+def price_model_backtest(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Errors of the ridge price model in every month, fitted on the sales of earlier months only.
+
+    Spark sums the sales by month; the models of all months then follow from running totals of those few rows.
+    """
+    sales = houses(spark, data_dir).where(F.col("house_age").isNotNull())
+    month = F.trunc(decimal_year_to_date(F.col("transaction_date")), "month")
+    sales = sales.select(month.alias("month"), "unit_price", *[F.col(c).cast("double").alias(c) for c in HOUSE_FEATURES])
+    bounds = sales.groupBy("month").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in HOUSE_FEATURES])
+    months = [(r["month"], *np.array(r[1:], dtype=float).reshape(2, -1)) for r in bounds.orderBy("month").collect()]
+    schema = "month date, n_train long, baseline double, intercept double, weights array<double>"
+    # Sums are taken from the first month's lows, since coordinates vary little around large values.
+    origin = months[0][1] if months else np.zeros(len(HOUSE_FEATURES))
+    near = sales.select("month", "unit_price", *[(F.col(c) - F.lit(float(o))).alias(c) for c, o in zip(HOUSE_FEATURES, origin)])
+    sums = linear.grams_by(near, "month", HOUSE_FEATURES, "unit_price")
+    models, earlier, low, high = [], None, None, None
+    for when, least, most in months:
+        if earlier is not None:
+            width = high - low
+            scale = np.divide(1.0, width, out=np.zeros_like(width), where=width > 0)
+            w, b = linear.ridge_solve(earlier.rescaled(low - origin, scale), alpha)
+            w = w * scale
+            models.append((when, int(earlier.n), float(earlier.sy / earlier.n), float(b - w @ (low - origin)), w.tolist()))
+        earlier = sums[when] if earlier is None else earlier + sums[when]
+        low, high = (least, most) if low is None else (np.minimum(low, least), np.maximum(high, most))
+    judged = near.join(spark.createDataFrame(models, schema), "month")
+    predicted = sum((F.col("weights")[j] * F.col(c) for j, c in enumerate(HOUSE_FEATURES)), F.col("intercept"))
+    judged = judged.select("month", "n_train", (predicted - F.col("unit_price")).alias("error"),
+                           (F.col("baseline") - F.col("unit_price")).alias("plain")).withColumn("size", F.abs("error"))
+    report = judged.groupBy("month").agg(
+        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg("error").alias("bias"),
+        F.sqrt(F.avg(F.col("plain") * F.col("plain"))).alias("baseline_rmse"))
+    middle = exact_medians(judged, ["month"], "size", "median_error").drop("n")
+    return report.join(middle, "month").select("month", "n_train", "n_test", "rmse", "median_error", "bias", "baseline_rmse")

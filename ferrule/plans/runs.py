@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ferrule.functions.ranking import row_rank
 from ferrule.plans.common import metrics
 from ferrule.plans.tables import RUN_METRICS_CURRENT_SQL
-from ferrule.session import read_table
+from ferrule.session import cut_lineage, read_table
 from ferrule.sources.loaders import normalize_metric_rows
 
 BEST_EPOCH_SQL = f"""
@@ -119,3 +123,35 @@ def stopping_criteria_report(spark: SparkSession, data_dir: str, patience: int =
             F.col("s.best").alias("best_value"), F.size("after").cast("long").alias("n_after"),
             (F.array_min if mode == "min" else F.array_max)(later).alias("best_after")))
     return reports[0].union(reports[1])
+
+
+RUNGS = (1, 3, 9, 27, 81)
+
+
+def sweep_pruning_replay(spark: SparkSession, data_dir: str, rungs: Sequence[int] = RUNGS) -> DataFrame:
+    """Replay the logged runs as a sweep that keeps the better third at each rung of epochs.
+
+    Says how many epochs dropping the others saves, and whether a good run is lost. Null and NaN losses rank last.
+    """
+    losses = metrics(spark, data_dir).where(F.col("metric") == "val_loss")
+    number = F.when(~F.isnan("value"), F.col("value"))
+    per_run = losses.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("epoch", number.alias("value")))).alias("v"))
+    racing = per_run.select("run_id", F.transform("v", lambda x: x["value"]).alias("v"))
+    reports = []
+    for rung in rungs:
+        ranked = racing.where(F.size("v") >= rung).withColumn("score", F.array_min(F.slice("v", 1, rung)))
+        ranked = cut_lineage(row_rank(ranked, [F.col("score").isNull(), "score", "run_id"]))
+        n = ranked.count()
+        if not n:
+            break
+        kept = F.col("rank") <= -(-n // 3)
+        later = F.slice("v", rung + 1, F.greatest(F.size("v") - rung, F.lit(0)))
+        reports.append(ranked.agg(
+            F.lit(rung).alias("rung"), F.count(F.lit(1)).alias("n_runs"), F.count_if(kept).alias("n_kept"),
+            F.max_by("score", F.when(kept, F.col("rank"))).alias("cutoff"),
+            F.coalesce(F.sum(F.when(~kept, F.size("v") - rung)), F.lit(0)).cast("long").alias("epochs_saved"),
+            F.min(F.when(~kept, F.array_min(later))).alias("best_missed"),
+            F.min(F.when(kept, F.array_min("v"))).alias("best_kept")))
+        racing = ranked.where(kept).select("run_id", "v")
+    schema = ("rung int, n_runs long, n_kept long, cutoff double, epochs_saved long, best_missed double, best_kept double")
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], schema)
