@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from ferrule.operators import linear
 from ferrule.operators.features import MinMaxScaler, decimal_year_to_date
+from ferrule.operators.neighbours import nearest_earlier
 from ferrule.operators.sampling import fold_of, minibatch_sample
 from ferrule.functions.quantiles import exact_medians
 from ferrule.functions.ranking import row_rank
@@ -263,3 +264,15 @@ def price_model_backtest(spark: SparkSession, data_dir: str, alpha: float = 1.0)
         F.sqrt(F.avg(F.col("plain") * F.col("plain"))).alias("baseline_rmse"))
     middle = exact_medians(judged, ["month"], "size", "median_error").drop("n")
     return report.join(middle, "month").select("month", "n_train", "n_test", "rmse", "median_error", "bias", "baseline_rmse")
+
+
+def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every sale with its k nearest earlier sales, and the median of their unit prices as its estimate."""
+    sales = houses(spark, data_dir).select(F.col("sale_no").alias("id"), F.col("transaction_date").alias("date"),
+                                           "latitude", "longitude", F.col("unit_price").alias("value"))
+    prices = F.array_sort(F.transform("nearest", lambda x: x["value"]))
+    n = F.size("nearest")
+    middle = (F.get(prices, F.floor((n - 1) / 2).cast("int")) + F.get(prices, F.floor(n / 2).cast("int"))) / 2
+    return nearest_earlier(sales, k).select(
+        F.col("id").alias("sale_no"), F.col("value").alias("unit_price"), F.transform("nearest", lambda x: x["id"]).alias("comparables"),
+        F.get("nearest", n - 1)["metres"].alias("furthest_m"), middle.alias("estimate"))

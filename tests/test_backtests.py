@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 
+from ferrule.operators.neighbours import nearest_earlier
 from ferrule.plans import classifiers, episodes, house, runs
 from ferrule.plans.common import HOUSE_FEATURES, metrics
 
@@ -139,3 +140,41 @@ def test_wrong_digit_labels_are_listed(spark, sf_dir, tmp_path):
     assert listed[wrong & whole].mean() >= 0.8
     assert listed[~wrong & whole & images.label.notna()].mean() <= 0.1
     assert (got.label.isna() | (got.label != got.suggested)).all() and got.label_probability.isna().equals(got.label.isna())
+
+
+def nearest_by_all_pairs(rows: pd.DataFrame, k: int = 5) -> dict:
+    out = {}
+    for r in rows.itertuples():
+        c = rows[(rows.date < r.date) & rows.latitude.notna() & rows.longitude.notna()]
+        lat, lon, here = np.radians(c.latitude), np.radians(c.longitude), np.radians([r.latitude, r.longitude])
+        h = np.sin((lat - here[0]) / 2)**2 + np.cos(lat) * np.cos(here[0]) * np.sin((lon - here[1]) / 2)**2
+        c = c.assign(m=(2 * 6371000 * np.arcsin(np.sqrt(np.minimum(h, 1)))).round()).dropna(subset="m")
+        c = c.sort_values(["m", "date", "id"], ascending=[True, False, True]).head(k)
+        out[r.id] = [(int(m), i) for m, i in zip(c.m, c.id)]
+    return out
+
+
+def test_comparable_sales_match_all_pairs(spark, sf_dir):
+    rows = pd.read_parquet(f"{sf_dir}/house_sales.parquet")
+    expected = nearest_by_all_pairs(rows.rename(columns={"sale_no": "id", "transaction_date": "date"}))
+    price = dict(zip(rows.sale_no, rows.unit_price))
+    got = house.comparable_sales(spark, sf_dir).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        near = expected[r.sale_no]
+        assert r.comparables == [i for _, i in near] and r.unit_price == price[r.sale_no]
+        assert r.furthest_m == (near[-1][0] if near else None)
+        assert r.estimate is None if not near else math.isclose(r.estimate, np.median([price[i] for _, i in near]))
+
+
+def test_nearest_rows_across_the_date_line_poles_and_shared_places(spark):
+    rng = np.random.default_rng(5)
+    places = [(0.0, 179.9999), (0.0, -179.9999), (89.9, 10.0), (89.9, -170.0), (-90.0, 0.0), (math.nan, 5.0)]
+    places += [(52.5, 13.4)] * 3 + [(float(a), float(b)) for a, b in zip(rng.uniform(-80, 80, 20), rng.uniform(-180, 180, 20))]
+    rows = [(i, float(rng.integers(0, 12)), *places[int(rng.integers(len(places)))], float(i)) for i in range(250)]
+    rows.append((250, math.nan, 52.5, 13.4, 1.0))
+    df = spark.createDataFrame(rows, "id long, date double, latitude double, longitude double, value double")
+    expected = nearest_by_all_pairs(df.toPandas())
+    got = {r.id: [(x.metres, x.id) for x in r.nearest] for r in nearest_earlier(df).collect()}
+    assert got == expected
+    assert nearest_earlier(df.limit(0)).count() == 0
