@@ -128,9 +128,10 @@ def fit_languages(docs: DataFrame, per_language: int = 400, snippet: int = 64, s
     known = docs.where("lang is not null and doc_id is not null and char_length(text) > 0").where(
         ~held_out(F.col("doc_id")))
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    # thin out frequent languages before ranking, so that no task ranks more than a few times the sample
+    # thin out frequent languages before ranking, so that no task ranks more than a few times the sample; the counts
+    # hold one row for each output of the network, so they go to the texts and no text is shuffled
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("known"))
-    known = known.join(counts, "lang").where(F.pmod(draw, F.lit(1 << 30)) * F.col("known") < 3 * per_language * (1 << 30))
+    known = known.join(F.broadcast(counts), "lang").where(F.pmod(draw, F.lit(1 << 30)) * F.col("known") < 3 * per_language * (1 << 30))
     place = F.pmod(draw, F.greatest(F.char_length("text") - snippet, F.lit(1))).cast("int") + 1
     order = Window.partitionBy("lang").orderBy("draw", "doc_id", "snippet")
     rows = (known.select("lang", "doc_id", draw.alias("draw"), F.substring("text", place, snippet).alias("snippet"))
