@@ -4,12 +4,16 @@ whitespace-separated point files and spreadsheet workbooks."""
 from __future__ import annotations
 
 import io
+import os
 import re
+import uuid
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,25 +45,25 @@ def read_named_csv(spark: SparkSession, path: str, schema: StructType, missing:
 def read_point_files(spark: SparkSession, path: str) -> DataFrame:
     """Whitespace-separated numbers per line, last column the target.
 
-    Files named ``{dataset}_{sheet}.txt`` give those two columns; two numbers on a
-    line are (x0, y), three are (x0, x1, y).
+    Files named ``{dataset}_{sheet}.txt``, or in folders ``dataset=.../sheet=...``, give those two columns; two numbers
+    on a line are (x0, y), three are (x0, x1, y).
     """
-    lines = spark.read.text(path).select(F.col("value"), F.input_file_name().alias("__file"))
+    lines = spark.read.text(path)
+    if not {"dataset", "sheet"} <= set(lines.columns):
+        dataset, sheet = (F.regexp_extract(F.input_file_name(), r"([^/]+)_([^/_]+)\.txt$", i) for i in (1, 2))
+        lines = lines.select("value", dataset.alias("dataset"), sheet.alias("sheet")).where("dataset != ''")
     lines = lines.where(F.trim("value") != "")
     parts = F.split(F.trim("value"), r"\s+")
-    name = F.regexp_extract("__file", r"([^/]+)_([^/_]+)\.txt$", 0)
     three = F.size(parts) == 3
     return lines.select(
-        F.regexp_extract("__file", r"([^/]+)_([^/_]+)\.txt$", 1).alias("dataset"),
-        F.regexp_extract("__file", r"([^/]+)_([^/_]+)\.txt$", 2).alias("sheet"),
-        parts[0].cast("double").alias("x0"),
+        F.col("dataset").cast("string"), F.col("sheet").cast("string"), parts[0].cast("double").alias("x0"),
         F.when(three, parts[1].cast("double")).alias("x1"),
-        F.when(three, parts[2]).otherwise(parts[1]).cast("double").alias("y"),
-    ).where(name != "")
+        F.when(three, parts[2]).otherwise(parts[1]).cast("double").alias("y"))
 
 
 # Workbooks -------------------------------------------------------------------------
 
+SHEET_ROWS = 1_048_576
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 
 
@@ -131,3 +135,67 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet_col
     as_text = ", ".join(f"`{f.name}` string" for f in out_schema.fields)
     parsed = files.mapInPandas(parse, as_text)
     return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in out_schema.fields])
+
+
+def _cell_ref(row: int, col: int) -> str:
+    letters = ""
+    col += 1
+    while col:
+        col, rem = divmod(col - 1, 26)
+        letters = chr(65 + rem) + letters
+    return f"{letters}{row}"
+
+
+def _write_workbook(path: str, header: list[str], rows: list[list]) -> None:
+    """A minimal one-sheet .xlsx: inline strings for text, numbers as values, empty cells omitted.
+
+    It appears under its name only when it is whole, so a task that runs again replaces it.
+    """
+    def cell(r, c, v):
+        ref = _cell_ref(r, c)
+        if v is None:
+            return ""
+        if isinstance(v, str):
+            return f'<c r="{ref}" t="inlineStr"><is><t>{escape(v)}</t></is></c>'
+        return f'<c r="{ref}"><v>{repr(float(v)) if isinstance(v, float) else v}</v></c>'
+
+    body = []
+    for i, values in enumerate([header] + rows, start=1):
+        body.append(f'<row r="{i}">' + "".join(cell(i, j, v) for j, v in enumerate(values)) + "</row>")
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "[Content_Types].xml": '<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"><Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/><Default Extension="xml" ContentType="application/xml"/><Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/><Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/></Types>',
+        "_rels/.rels": f'<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="{rel}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/workbook.xml": f'<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="{ns}" xmlns:r="{rel}"><sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/worksheets/sheet1.xml": f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{ns}"><sheetData>{"".join(body)}</sheetData></worksheet>',
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    part = f"{path}.{uuid.uuid4().hex}.part"
+    with open(part, "wb") as fh:
+        fh.write(buf.getvalue())
+    os.replace(part, path)
+
+
+def write_workbooks(df: DataFrame, path: str, sheet_col: str, order_col: str) -> None:
+    """Write one workbook ``{sheet}.xlsx`` for each value of ``sheet_col``, its rows in ``order_col`` order.
+
+    Executors write the files, each value's rows in one task, as a sheet holds at most 1,048,576 rows. ``path`` is a
+    folder that all of them see as a local one.
+    """
+    columns = [c for c in df.columns if c != sheet_col]
+    os.makedirs(path, exist_ok=True)
+
+    def write(key, rows):
+        if rows.num_rows >= SHEET_ROWS:
+            raise ValueError(f"{key[0].as_py()!r} has more rows than a sheet can hold")
+        cells = rows.sort_by(order_col).select(columns).to_pydict()
+        name = str(key[0].as_py())
+        _write_workbook(os.path.join(path, f"{name}.xlsx"), columns, list(map(list, zip(*cells.values()))))
+        return pa.table({"file": [name]})
+
+    df.groupBy(sheet_col).applyInArrow(write, "file string").collect()
