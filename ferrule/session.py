@@ -60,16 +60,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-ROWS_PER_FIT_PARTITION = 250_000
+FIT_PARTITION_BYTES = 64 << 20
 
 
-def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Repartition ``df`` to a count set by its size, for iterative fits.
+def sized_partitions(df: DataFrame, row_bytes: int = 256) -> DataFrame:
+    """Repartition ``df``, whose rows take about ``row_bytes`` each, to parts of 64 MB for iterative fits.
 
     Iterative learners run many small jobs over the same cached rows; splitting a
     small table into many partitions only adds per-task overhead, while a large
-    table still gets one partition per ``rows_per_partition`` rows.
+    table still gets one partition per 64 MB.
     """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
+    parts = max(1, -(-df.count() * row_bytes // FIT_PARTITION_BYTES))
     return df.repartition(parts) if parts > 1 else df.coalesce(1)

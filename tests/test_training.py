@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.quantiles import exact_medians
 from ferrule.functions.ranking import running_sums
-from ferrule.operators.training import Adam, Checkpoint, DenseNet, train
+from ferrule.operators.training import Adam, Checkpoint, DenseNet, averaged_epoch, evaluate, train
 from ferrule.plans import features, runs, training
 from ferrule.plans.common import FEATURES
 from ferrule.plans.tables import source_folder
@@ -44,6 +49,90 @@ def test_a_stopped_run_continues_to_the_same_weights(spark):
     df.unpersist()
 
 
+def test_gradients_equal_finite_differences(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(40, 3)), rng.integers(0, 3, 40)
+    df = spark.createDataFrame([(r.tolist(), int(c)) for r, c in zip(x, y)], "x array<double>, y int").repartition(5)
+    net = DenseNet([3, 4, 3])
+    theta = net.init(1)
+
+    def loss(at):
+        logits = net.forward(at, x)
+        return float((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(40), y]).sum())
+
+    got_loss, n, correct, grad = evaluate(net, theta, df, "x", "y", train=True)
+    steps = np.eye(len(theta)) * 1e-6
+    assert np.allclose(grad, [(loss(theta + d) - loss(theta - d)) / 2e-6 for d in steps], atol=1e-4)
+    assert np.isclose(got_loss, loss(theta)) and n == 40
+    assert correct == (net.forward(theta, x).argmax(axis=1) == y).sum()
+
+
+def test_partitions_train_alone_and_are_averaged_by_rows(spark):
+    rows = [(0, [1.0], 0)] * 3 + [(1, [2.0], 1)]
+    df = spark.createDataFrame(rows, "part int, x array<double>, y int").repartitionByRange(2, "part")
+    net = DenseNet([1, 2])
+    theta = np.zeros(4)
+    got, opt, loss, n = averaged_epoch(net, theta, Adam(lr=0.1), df, "x", "y", clip=0)
+    # Adam's first step moves every weight by its rate against the gradient's sign; 3 of 4 rows pull towards class 0
+    first = np.array([0.1, -0.1, 0.1, -0.1])
+    assert np.allclose(got, 0.75 * first - 0.25 * first, atol=1e-6)
+    assert n == 4 and opt.t == 1 and np.isclose(loss, 4 * np.log(2))
+    same, _, _, none = averaged_epoch(net, got, opt, df.where("part > 1"), "x", "y")
+    assert none == 0 and (same == got).all()
+
+
+def test_jobs_per_epoch_do_not_grow_with_the_rows(spark):
+    def jobs(n_rows, **how):
+        group = fresh_path(spark, "jobs")
+        df = spark.range(n_rows).select(F.array(F.rand(1), F.rand(2)).alias("x"), (F.col("id") % 2).cast("int").alias("y"))
+        spark.sparkContext.setJobGroup(group, group)
+        train(DenseNet([2, 2]), df, "x", "y", 2, **how)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(100) == jobs(5000)
+    dealt = {"batch_of": F.floor(F.element_at("x", 1) * 4), "n_batches": 4}
+    assert jobs(400, **dealt) == jobs(5000, **dealt)
+
+
+LOAD = """
+import json, sys
+from pyspark.sql import SparkSession
+from ferrule.plans.training import load_and_score
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = spark.read.parquet(sys.argv[3])
+scored = load_and_score(spark, sys.argv[1], spark.read.parquet(sys.argv[2]), rows)
+print("scored", json.dumps({r.sample_id: r.logits for r in scored.collect()}))
+"""
+
+
+def test_a_finished_run_stays_finished_and_loads_in_a_new_process(spark, sf_dir):
+    path = fresh_path(spark, "run")
+    part = training.tabular_training_run(spark, sf_dir, path, stop_after=2)
+    assert part.count() == 2
+    run = training.tabular_training_run(spark, sf_dir, path).orderBy("epoch").collect()
+    losses = [r.val_loss for r in run]
+    assert len(run) - 1 - int(np.argmin(losses)) == 10 and run[-1].test_accuracy >= 0.9
+    assert {r.item for r in training.model_save_load(spark, sf_dir, path).where("present").collect()} == {
+        "weights", "optimizer_state", "epoch", "metrics", "input_schema", "same_logits"}
+    assert len(Checkpoint(path).load()[2]["extra"]["history"]) == len(run)
+
+    theta, _, meta, net = Checkpoint(path + "_best").load()
+    x = np.random.default_rng(4).normal(size=(20, net.sizes[0]))
+    rows = fresh_path(spark, "rows")
+    spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "sample_id long, x array<double>").write.parquet(rows)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(training.__file__)))
+    out = subprocess.run([sys.executable, "-c", LOAD, path + "_best", os.path.join(sf_dir, "tabular_samples.parquet"), rows],
+                         cwd=os.path.dirname(root), capture_output=True, text=True, timeout=300, check=True).stdout
+    got = json.loads(next(line for line in out.splitlines() if line.startswith("scored")).split(" ", 1)[1])
+    assert np.allclose([got[str(i)] for i in range(20)], net.forward(theta, x))
+
+
+def test_digit_network_reaches_its_accuracy(spark, sf_dir):
+    last = training.digit_classifier_training(spark, sf_dir).orderBy(F.desc("epoch")).first()
+    assert last.test_accuracy >= 0.9
+
+
 def test_saved_schema_refuses_other_columns(spark):
     path = fresh_path(spark, "schema")
     Checkpoint(path).save(np.ones(8), Adam(), 0, {}, DenseNet([3, 2]), {"columns": {"a": "double"}})
