@@ -10,7 +10,7 @@ rows through a partition and keeps only each agent's action-value table in memor
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -125,88 +125,82 @@ def ordered_transitions(steps: DataFrame) -> DataFrame:
     return tr.join(order, EPISODE)
 
 
+def update_table(q: list[list[float]], n: list[list[int]], steps: Iterable[tuple[int, int, float, int, int]],
+                 method: str, lr: float, gamma: float) -> float:
+    """Apply (state, action, reward, next state, next action) steps in order to ``q`` and the counts ``n``, in place.
+
+    A next state or action of -1 is absent and worth 0. Returns the summed absolute errors. Plain lists are several
+    times faster here than arrays, since each step reads only one row of six values.
+    """
+    total = 0.0
+    for s, a, r, s2, a2 in steps:
+        if s2 < 0:
+            ahead = 0.0
+        elif method == "q_learning":
+            ahead = max(q[s2])
+        else:
+            ahead = q[s2][a2] if a2 >= 0 else 0.0
+        error = r + gamma * ahead - q[s][a]
+        q[s][a] += lr * error
+        n[s][a] += 1
+        total += abs(error)
+    return total
+
+
+def table_rows(agent: int, q, n) -> pd.DataFrame:
+    """The updated entries of one agent's table: agent_id, state, action, q, n_updates."""
+    q, n = np.asarray(q), np.asarray(n)
+    state, action = np.nonzero(n)
+    return pd.DataFrame({"agent_id": agent, "state": state.astype("int32"), "action": action.astype("int32"),
+                         "q": q[state, action], "n_updates": n[state, action].astype("int64")})
+
+
 def _replay_partition(batches: Iterator[pd.DataFrame], settings: list[tuple[str, float]], gamma: float,
                       n_states: int, n_actions: int, with_td: bool) -> Iterator[pd.DataFrame]:
     """Sequential TD replay over rows sorted by (agent, episode order, step) within a partition."""
-    def flush(agent, tables, counts, td):
-        frames = []
-        for i, (method, lr) in enumerate(settings):
-            s_idx, a_idx = np.nonzero(counts[i])
+    def finished(agent, tables, counts, td):
+        for (method, lr), q, n, errors in zip(settings, tables, counts, td):
             if with_td:
-                frames.append(pd.DataFrame({"method": [method], "lr": [lr], "agent_id": [agent],
-                                            "n_updates": [int(counts[i].sum())], "sum_abs_td": [td[i]],
-                                            "sum_greedy": [float(tables[i][counts[i].sum(axis=1) > 0].max(axis=1).sum())],
-                                            "n_states": [int((counts[i].sum(axis=1) > 0).sum())]}))
+                seen = np.asarray(n).sum(axis=1) > 0
+                yield pd.DataFrame({"method": [method], "lr": [lr], "agent_id": [agent], "n_updates": [int(np.sum(n))],
+                                    "sum_abs_td": [errors], "sum_greedy": [float(np.asarray(q)[seen].max(axis=1).sum())],
+                                    "n_states": [int(seen.sum())]})
             else:
-                frames.append(pd.DataFrame({"agent_id": agent, "state": s_idx.astype("int32"),
-                                            "action": a_idx.astype("int32"), "q": tables[i][s_idx, a_idx],
-                                            "n_updates": counts[i][s_idx, a_idx].astype("int64")}))
-        return frames
+                yield table_rows(agent, q, n)
 
     current = None
-    tables = counts = td = None
+    tables, counts, td = [], [], []
     for pdf in batches:
-        if pdf.empty:
-            continue
-        cols = [pdf[c].to_numpy() for c in ("agent_id", "state", "action", "reward", "next_state",
-                                              "next_action", "done", "kind", "init_q", "init_n")]
-        agents, s, a, r, s2, a2, done, kind, init_q, init_n = cols
-        for i in range(len(pdf)):
-            if agents[i] != current:
+        for agent, rows in pdf.groupby("agent_id", sort=False):
+            if agent != current:
                 if current is not None:
-                    yield from flush(current, tables, counts, td)
-                current = agents[i]
-                tables = [np.zeros((n_states, n_actions)) for _ in settings]
-                counts = [np.zeros((n_states, n_actions), dtype=np.int64) for _ in settings]
-                td = [0.0 for _ in settings]
-            if kind[i] == 0:
-                for k in range(len(settings)):
-                    tables[k][int(s[i]), int(a[i])] = init_q[i]
-                    counts[k][int(s[i]), int(a[i])] = init_n[i]
-                continue
-            if pd.isna(r[i]):
-                continue
-            has_next = not pd.isna(s2[i])
-            if not has_next and not bool(done[i]):
-                continue
-            si, ai = int(s[i]), int(a[i])
-            for k, (method, lr) in enumerate(settings):
-                q = tables[k]
-                if has_next:
-                    boot = q[int(s2[i])].max() if method == "q_learning" else (
-                        q[int(s2[i]), int(a2[i])] if not pd.isna(a2[i]) else 0.0)
-                else:
-                    boot = 0.0
-                err = r[i] + gamma * boot - q[si, ai]
-                q[si, ai] += lr * err
-                counts[k][si, ai] += 1
-                td[k] += abs(err)
+                    yield from finished(current, tables, counts, td)
+                current, td = agent, [0.0] * len(settings)
+                tables = [[[0.0] * n_actions for _ in range(n_states)] for _ in settings]
+                counts = [[[0] * n_actions for _ in range(n_states)] for _ in settings]
+            steps = [rows[c].tolist() for c in ("state", "action", "reward", "next_state", "next_action")]
+            for i, (method, lr) in enumerate(settings):
+                td[i] += update_table(tables[i], counts[i], zip(*steps), method, lr, gamma)
     if current is not None:
-        yield from flush(current, tables, counts, td)
+        yield from finished(current, tables, counts, td)
 
 
 def replay(ordered: DataFrame, settings: Sequence[tuple[str, float]], gamma: float = 0.95,
-           with_td: bool = False, init: DataFrame | None = None) -> DataFrame:
+           with_td: bool = False) -> DataFrame:
     """Replay each agent's transitions in order for every (method, lr) setting in one pass.
 
     Rows are hash-partitioned by agent and sorted (agent, episode_index, step); each
     partition streams through its Arrow batches, so memory holds one agent's
-    tables, not its rows. One agent's replay is inherently sequential. ``init``
-    (agent_id, state, action, q, n_updates) gives tables to continue from.
+    tables, not its rows. One agent's replay is inherently sequential. Steps without a reward
+    or an action, and last steps that are not done, update nothing and are left out before the shuffle.
     """
     settings = list(settings)
-    spark = ordered.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["agent_id", "episode_index", "step", "state", "action", "reward", "next_state", "next_action", "done"]
-    rows = ordered.select(*cols, F.lit(1).alias("kind"), F.lit(None).cast("double").alias("init_q"),
-                          F.lit(None).cast("long").alias("init_n"))
-    if init is not None:
-        rows = rows.unionByName(init.select(
-            "agent_id", F.lit(-1).cast("long").alias("episode_index"), F.lit(-1).alias("step"), "state", "action",
-            F.lit(None).cast("double").alias("reward"), F.lit(None).cast("int").alias("next_state"),
-            F.lit(None).cast("int").alias("next_action"), F.lit(False).alias("done"), F.lit(0).alias("kind"),
-            F.col("q").alias("init_q"), F.col("n_updates").cast("long").alias("init_n")))
-    sorted_rows = rows.repartition(parts, "agent_id").sortWithinPartitions("agent_id", "kind", "episode_index", "step")
+    parts = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = ordered.where("agent_id is not null and reward is not null and action is not null "
+                           "and (next_state is not null or done)")
+    rows = usable.select("agent_id", "episode_index", "step", "state", "action", F.col("reward").cast("double").alias("reward"),
+                         *[F.coalesce(c, F.lit(-1)).alias(c) for c in ("next_state", "next_action")])
+    sorted_rows = rows.repartition(parts, "agent_id").sortWithinPartitions("agent_id", "episode_index", "step")
     if with_td:
         schema = ("method string, lr double, agent_id bigint, n_updates bigint, sum_abs_td double, "
                   "sum_greedy double, n_states bigint")
