@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ferrule.operators import evaluation, neural
 from ferrule.plans.common import FEATURES, samples
-from ferrule.session import read_table, work_path
+from ferrule.plans.tables import source_folder
+from ferrule.session import read_table
 
 N_INPUTS = 20
 PAYLOAD_SCHEMA = "struct<features: array<string>, batch: array<array<string>>>"
@@ -155,7 +156,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, version: str = "v2") -> Da
     """Score every received request (or give its error) and write the scored table."""
     layers = neural.load_dense_layers(read_table(spark, data_dir, "model_params"), version)
     scored = score_requests(read_table(spark, data_dir, "score_requests"), layers, version)
-    out = work_path(spark, "tables", "scored_requests")
+    out = source_folder(spark, "scored_requests", data_dir)
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
