@@ -10,6 +10,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ferrule.llm import chat, fingerprints, language, mixing, near, packing, pages, quality, repeats, search
@@ -223,6 +224,21 @@ def test_search_over_shards_and_blocks_matches_full_scoring(spark, monkeypatch):
     assert {(r.query_id, r["rank"], r.doc_id, round(r.score, 9)) for r in got} == expected
 
 
+def test_search_scores_few_documents_in_full(monkeypatch):
+    rng, common, rare = random.Random(9), prose(41, 60), prose(42, 3000)
+    texts = pa.array([" ".join(rng.choices(common, k=60) + rng.choices(rare, k=20)) for _ in range(3000)])
+    counted = search.term_counts(texts)
+    index, scored = search.ShardIndex([counted], 80.0), []
+    exact = search.ShardIndex.exact
+    monkeypatch.setattr(search.ShardIndex, "exact", lambda self, docs, *rest: scored.append(len(docs)) or exact(self, docs, *rest))
+    terms = counted[1][counted[0] == 7]
+    weights = np.log(3000 / np.array([np.count_nonzero(counted[1] == t) for t in terms])) + 0.1
+    rows, scores = index.top(terms, weights, 10)
+    everything = exact(index, np.arange(3000), np.searchsorted(index.terms, terms), weights)
+    assert sorted(scores)[-10:] == sorted(everything[1])[-10:] and rows[np.argmax(scores)] == 7
+    assert sum(scored) < 60
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     a, b = " ".join(prose(50, 80)), " ".join(prose(51, 80))
     docs = spark.createDataFrame([(1, a), (1, b), (2, a), (3, b), (1, a), (4, None), (4, "")], "doc_id long, text string")
