@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.linalg import SparseVector
 
 from ferrule.operators.neighbours import nearest_earlier
 from ferrule.plans import classifiers, episodes, house, runs
@@ -142,6 +143,13 @@ def test_wrong_digit_labels_are_listed(spark, sf_dir, tmp_path):
     assert (got.label.isna() | (got.label != got.suggested)).all() and got.label_probability.isna().equals(got.label.isna())
 
 
+def test_blank_pixels_take_no_room(spark):
+    image = spark.createDataFrame([(1, [0] * 700 + [255] * 84)], "image_id long, pixels array<int>")
+    features = classifiers.ink_vectors(image).first().features
+    assert isinstance(features, SparseVector) and features.size == 784 and list(features.indices) == list(range(700, 784))
+    assert np.allclose(features.values, 1 / 0.3081)
+
+
 def nearest_by_all_pairs(rows: pd.DataFrame, k: int = 5) -> dict:
     out = {}
     for r in rows.itertuples():
