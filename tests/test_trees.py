@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ferrule.plans import classifiers
 from ferrule.plans import points as pp
 from tests.conftest import assert_same_rows, rows_of
 
@@ -161,3 +162,12 @@ def test_median_splits_do_not_depend_on_the_rows_a_task_holds(spark):
     for size in (7, 50, 1000):
         got = _best_splits_mae(df, 2, rows_per_task=size)
         assert {n: (round(imp, 9), f, v) for n, (imp, f, v) in got.items()} == expected
+
+
+def test_boosting_needs_no_stored_nodes(spark, small_dir):
+    train = classifiers.census_design(spark, small_dir).where("split = 'train'").coalesce(1).persist()
+    plain = classifiers.boosted_trees(0.1, 5, rounds=3)
+    assert not plain.getCacheNodeIds()
+    stored = plain.copy({plain.cacheNodeIds: True})
+    assert plain.fit(train).toDebugString.split("\n")[1:] == stored.fit(train).toDebugString.split("\n")[1:]
+    train.unpersist()
