@@ -154,6 +154,19 @@ def test_images_and_sequences_take_any_model(spark):
     assert {r.id: r.logits for r in scored.collect()} == {n: [n, 2.0 * n] for n in lengths}
 
 
+def test_images_are_widened_a_call_at_a_time(spark, capsys):
+    images = spark.range(0, 700, numPartitions=1).selectExpr(
+        "id as image_id", "2 as height", "2 as width", "array(int(id % 256), 0, 255, null) as pixels")
+    plan = training.score_images(images, lambda: lambda x: x.reshape(len(x), 4)[:, :3], (1, 2, 2))
+    got = {r.image_id: r for r in plan.collect()}
+    assert len(got) == 700
+    for i in (0, 255, 256, 699):
+        x = (np.array([i % 256, 0, 255]) / 255 - 0.1307) / 0.3081
+        assert np.allclose(got[i].probabilities, np.exp(x) / np.exp(x).sum(), rtol=1e-12)
+    plan.explain()
+    assert "/ 255.0" not in capsys.readouterr().out  # pixels are sent to Python as stored
+
+
 def test_early_stopping_of_rising_metrics(spark):
     values = F.expr("array(struct(0, 0.5D), struct(1, 0.7D), struct(2, 0.6D), struct(3, 0.7D), struct(4, 0.9D))").cast(
         "array<struct<epoch:int,value:double>>")
