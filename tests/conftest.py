@@ -21,7 +21,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = (SparkSession.builder.master("local[8]")
+    s = (SparkSession.builder.master("local[8]").config("spark.driver.memory", "6g")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
